@@ -124,9 +124,10 @@ def run_default(spark, bars: DataFrame, rule: str) -> dict[str, DataFrame]:
 
 
 def _write_run(spark, name: str, result: dict[str, DataFrame]) -> DataFrame:
-    lots_path = table_path(spark, "backtests", name, "lots")
-    result["lots"].write.mode("overwrite").parquet(lots_path)
-    result["equity"].write.mode("overwrite").parquet(table_path(spark, "backtests", name, "equity"))
+    """Commit the lots and equity tables of a run; return the lots as written."""
+    from barflow.sources import store
+    lots_path = store.commit(result["lots"], table_path(spark, "backtests", name, "lots"))
+    store.commit(result["equity"], table_path(spark, "backtests", name, "equity"))
     return spark.read.parquet(lots_path)
 
 
@@ -143,3 +144,122 @@ def strategy_rsi(spark, data_dir):
 def strategy_sma_cross(spark, data_dir):
     return _write_run(spark, "sma_cross", run_default(spark, current(spark, data_dir),
                                                       "sma_cross"))
+
+
+# ---------------------------------------------------------------- ledger steps
+# These expose each step of a backtest on its own, over current bars and the
+# RSI-oversold signal, with unlimited cash.
+
+def _rsi_bars(spark, data_dir) -> DataFrame:
+    return indicators.with_indicators(current(spark, data_dir), rsi_window=14)
+
+
+def _candidate_lots(bars: DataFrame, shares=40, stop=0.95, take=1.05) -> DataFrame:
+    from barflow.operators import ledger
+    return ledger.bracket_lots(bars.filter(F.col("rsi") < 30.0), shares, stop, take)
+
+
+def bracket_lots(spark, data_dir):
+    return _candidate_lots(_rsi_bars(spark, data_dir))
+
+
+def _exits(spark, data_dir):
+    from barflow.operators import ledger
+    bars = _rsi_bars(spark, data_dir)
+    return bars, ledger.first_touch_exit(_candidate_lots(bars), bars)
+
+
+def first_touch_exit(spark, data_dir):
+    _, lots = _exits(spark, data_dir)
+    return lots.select(*SERIES, "entry_seq", "entry_price", "shares", "exit_seq", "exit_ts",
+                       "exit_price", "exit_reason")
+
+
+def commission_amounts(spark, data_dir, rate: float = 0.00125):
+    from barflow.operators import ledger
+    _, lots = _exits(spark, data_dir)
+    return ledger.commission_amounts(lots, rate).select(*SERIES, "entry_seq", "cost", "proceeds")
+
+
+def net_flows(spark, data_dir, rate: float = 0.00125):
+    from barflow.operators import ledger
+    _, lots = _exits(spark, data_dir)
+    return ledger.net_flows(ledger.commission_amounts(lots, rate))
+
+
+def _unlimited_curve(spark, data_dir, initial: float = 1_000_000.0, rate: float = 0.00125):
+    from barflow.operators import ledger
+    bars, lots = _exits(spark, data_dir)
+    flows = ledger.net_flows(ledger.commission_amounts(lots, rate))
+    curve = ledger.account_curve(bars.select(*SERIES, "seq", "ts", "close"), flows, SERIES,
+                                 initial, with_lots_only=True)
+    return curve
+
+
+def running_cash(spark, data_dir, initial: float = 1_000_000.0):
+    return _unlimited_curve(spark, data_dir, initial).select(*SERIES, "seq", "ts", "cash")
+
+
+def open_exposure(spark, data_dir):
+    return _unlimited_curve(spark, data_dir).select(*SERIES, "seq", "open_lots", "open_shares",
+                                                    "position_value")
+
+
+def equity_curve(spark, data_dir, initial: float = 1_000_000.0):
+    from barflow.operators import ledger
+    curve = _unlimited_curve(spark, data_dir, initial)
+    seeds = ledger.seed_rows(curve.filter(F.col("seq") == 1).select(*SERIES), SERIES, initial,
+                             curve.schema["ts"].dataType)
+    cols = [*SERIES, "seq", "ts", "cash", "open_lots", "position_value", "equity"]
+    return curve.select(*cols).unionByName(seeds.select(*cols))
+
+
+def affordable_lots(spark, data_dir, initial: float = 20_000.0, rate: float = 0.00125):
+    bars = backtest.with_params(_rsi_bars(spark, data_dir), shares=40, initial_cash=initial,
+                                commission_rate=rate, stop_loss=0.95, take_profit=1.05,
+                                rsi_threshold=30.0)
+    cands = backtest.run(bars, "rsi_oversold")["candidates"]
+    admitted = F.col("admitted")
+    return cands.select(*SERIES, "entry_seq", "admitted",
+                        F.when(admitted, F.col("exit_seq")).alias("exit_seq"),
+                        F.when(admitted, F.col("exit_price")).alias("exit_price"), "cash_after")
+
+
+# ---------------------------------------------------------------- strategy reports
+
+def _default_runs(spark, bars: DataFrame) -> dict[str, dict[str, DataFrame]]:
+    base = series.rsi_prepared(bars)
+    out = {}
+    for rule in backtest.RULES:
+        prepared = (series.sma_prepared(bars) if rule == "sma_cross" else base)
+        out[rule] = backtest.run(backtest.with_params(prepared, **backtest.DEFAULTS[rule]), rule)
+    return out
+
+
+def strategy_equity_curves(spark, data_dir):
+    runs = _default_runs(spark, current(spark, data_dir))
+    parts = [r["equity"].select(F.lit(rule).alias("strategy"), *SERIES, "seq", "ts", "cash",
+                                "open_lots", "position_value", "equity")
+             for rule, r in runs.items()]
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    path = table_path(spark, "backtests", "default_equity")
+    from barflow.sources import store
+    return spark.read.parquet(store.commit(out, path, partition_by=("strategy",))).select(
+        "strategy", *SERIES, "seq", "ts", "cash", "open_lots", "position_value", "equity")
+
+
+def compare_strategies(spark, data_dir):
+    runs = _default_runs(spark, current(spark, data_dir))
+    finals = [r["summary"].select(*SERIES, F.lit(rule).alias("strategy"), "final_equity")
+              for rule, r in runs.items()]
+    allf = finals[0].unionByName(finals[1]).unionByName(finals[2])
+    wide = allf.groupBy(*SERIES).pivot("strategy", list(backtest.RULES)).agg(
+        F.first("final_equity"))
+    # Strategies in alphabetical order; a later one wins only if strictly better.
+    ranked = F.array(*[F.struct(F.col(r).alias("v"), F.lit(r).alias("s"))
+                       for r in sorted(backtest.RULES)])
+    pick = F.aggregate(F.filter(ranked, lambda e: e["v"].isNotNull()),
+                       F.lit(None).cast("struct<v:double,s:string>"),
+                       lambda acc, e: F.when(acc.isNull() | (e["v"] > acc["v"]), e)
+                       .otherwise(acc))
+    return wide.select(*SERIES, *backtest.RULES, pick["s"].alias("best"))

@@ -168,12 +168,13 @@ def net_flows(lots: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 
 def account_curve(bars: DataFrame, flows: DataFrame, keys: Sequence[str], initial,
-                  block_rows: int = framing.BLOCK_ROWS) -> DataFrame:
+                  block_rows: int = framing.BLOCK_ROWS, with_lots_only: bool = False) -> DataFrame:
     """Cash, open lots, open shares, position value and equity after every bar.
 
     ``bars`` holds the account's bars (``keys``, ``seq``, ``ts``, ``close`` and,
     when ``initial`` is a column name, that column); ``flows`` the netted legs.
-    Running sums go block by block (``framing.carry_sums``).
+    Running sums go block by block (``framing.carry_sums``).  With
+    ``with_lots_only`` accounts that never enter a lot are left out.
     """
     keys = list(keys)
     init = F.col(initial) if isinstance(initial, str) else F.lit(float(initial))
@@ -182,14 +183,18 @@ def account_curve(bars: DataFrame, flows: DataFrame, keys: Sequence[str], initia
                        "share_delta": F.coalesce("share_delta", F.lit(0).cast("long")),
                        "lot_delta": F.coalesce("lot_delta", F.lit(0).cast("long"))})
          .withColumn(BLK, framing.block_of(F.col("seq"), block_rows)))
-    x = framing.carry_sums(x, keys, ["cash_delta", "share_delta", "lot_delta"])
+    x = x.withColumn("_entries", F.when(F.col("share_delta") > 0, F.lit(1)).otherwise(F.lit(0)))
+    x = framing.carry_sums(x, keys, ["cash_delta", "share_delta", "lot_delta", "_entries"],
+                           totals=["_entries"])
+    if with_lots_only:
+        x = x.filter(F.col("_entries_total") > 0)
     return x.select(
         "*", (init + F.col("cash_delta_cum")).alias("cash"),
         F.col("lot_delta_cum").alias("open_lots"), F.col("share_delta_cum").alias("open_shares"),
         (F.col("share_delta_cum") * F.col("close")).alias("position_value"),
     ).withColumn("equity", F.col("cash") + F.col("position_value")).drop(
         "cash_delta", "share_delta", "lot_delta", "cash_delta_cum", "share_delta_cum",
-        "lot_delta_cum", BLK)
+        "lot_delta_cum", "_entries", "_entries_cum", "_entries_total", BLK)
 
 
 def seed_rows(accounts: DataFrame, keys: Sequence[str], initial, ts_type) -> DataFrame:

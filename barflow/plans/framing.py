@@ -109,21 +109,24 @@ def block_position(block_rows: int) -> Column:
 
 
 def carry_sums(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
-               suffix: str = "_cum") -> DataFrame:
+               suffix: str = "_cum", totals: Sequence[str] = ()) -> DataFrame:
     """Running sums of ``cols`` by ``seq`` within each series, block by block.
 
     ``df`` holds core rows with ``_blk``.  Within a block the sum is a window
     over (series, block); the sums of all earlier blocks come from a per-block
-    table and are joined back on (series, block).
+    table and are joined back on (series, block).  Columns in ``totals`` also
+    get ``<col>_total``, the sum over the whole series.
     """
     keys = list(keys)
     w = Window.partitionBy(*keys, BLK).orderBy("seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = df.select("*", *[F.sum(c).over(w).alias(f"_in_{c}") for c in cols])
-    totals = df.groupBy(*keys, BLK).agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
+    per_block = df.groupBy(*keys, BLK).agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
     wb = Window.partitionBy(*keys).orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.select(*keys, BLK, *[F.sum(f"_tot_{c}").over(wb).alias(f"_pre_{c}")
-                                        for c in cols])
+    whole = Window.partitionBy(*keys)
+    prior = per_block.select(*keys, BLK, *[F.sum(f"_tot_{c}").over(wb).alias(f"_pre_{c}")
+                                        for c in cols],
+                          *[F.sum(f"_tot_{c}").over(whole).alias(f"{c}_total") for c in totals])
     out = local.join(prior, [*keys, BLK], "left")
     for c in cols:
         zero = F.lit(0).cast(df.schema[c].dataType)
