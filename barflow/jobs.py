@@ -263,3 +263,56 @@ def compare_strategies(spark, data_dir):
                        lambda acc, e: F.when(acc.isNull() | (e["v"] > acc["v"]), e)
                        .otherwise(acc))
     return wide.select(*SERIES, *backtest.RULES, pick["s"].alias("best"))
+
+
+# ---------------------------------------------------------------- CSV exports
+
+def _lines(spark, data_dir) -> DataFrame:
+    return spark.read.parquet(_table(data_dir, "bar_file_lines"))
+
+
+def read_bars_csv(spark, data_dir):
+    """Parse every export; lines that do not bind to their header go to a reject table."""
+    from barflow.sources import csv_export, store
+    lines = _lines(spark, data_dir)
+    store.commit(csv_export.rejected_lines(lines), table_path(spark, "csv_rejects"))
+    return csv_export.parse_lines(lines)
+
+
+def csv_rejected_lines(spark, data_dir):
+    from barflow.sources import csv_export
+    return csv_export.rejected_lines(_lines(spark, data_dir))
+
+
+def read_timeframes(spark, data_dir):
+    from barflow.sources import csv_export
+    return csv_export.pooled_series(csv_export.parse_lines(_lines(spark, data_dir)))
+
+
+CSV_VALUE_COLS = ("open", "high", "low", "close", "volume")
+
+
+def technical_backtest_job(spark, data_dir, timeframe: str = "1h"):
+    """Hourly CSV exports -> RSI and means -> three default rules -> one row per account.
+
+    Writes the CSV rejects, the indicator table and each rule's lots and equity.
+    """
+    from barflow.sources import csv_export, store
+    lines = _lines(spark, data_dir)
+    store.commit(csv_export.rejected_lines(lines), table_path(spark, "csv_rejects"))
+    bars = csv_export.pooled_series(csv_export.parse_lines(lines)).filter(
+        F.col("timeframe") == timeframe)
+    ind = indicators.with_indicators(bars, rsi_window=14, sma=(5, 21))
+    store.commit(ind, table_path(spark, "indicators", timeframe))
+    base = series.rsi_prepared(bars, subset=CSV_VALUE_COLS)
+    summaries = []
+    for rule in backtest.RULES:
+        prepared = (series.sma_prepared(bars, subset=CSV_VALUE_COLS) if rule == "sma_cross"
+                    else base)
+        res = backtest.run(backtest.with_params(prepared, **backtest.DEFAULTS[rule]), rule)
+        store.commit(res["lots"], table_path(spark, "backtests", f"csv_{timeframe}_{rule}", "lots"))
+        store.commit(res["equity"], table_path(spark, "backtests", f"csv_{timeframe}_{rule}",
+                                               "equity"))
+        summaries.append(res["summary"].select(F.lit(rule).alias("strategy"), *SERIES, "entries",
+                                               "exits", "refused", "final_equity"))
+    return summaries[0].unionByName(summaries[1]).unionByName(summaries[2])
