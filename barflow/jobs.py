@@ -316,3 +316,239 @@ def technical_backtest_job(spark, data_dir, timeframe: str = "1h"):
         summaries.append(res["summary"].select(F.lit(rule).alias("strategy"), *SERIES, "entries",
                                                "exits", "refused", "final_equity"))
     return summaries[0].unionByName(summaries[1]).unionByName(summaries[2])
+
+
+# ---------------------------------------------------------------- direction models
+
+MODEL_TIMEFRAME = "5m"
+MODEL_SIDE = "short"
+
+
+def _timeframe_bars(spark, data_dir, timeframe: str = MODEL_TIMEFRAME) -> DataFrame:
+    return current(spark, data_dir).filter(F.col("timeframe") == timeframe)
+
+
+def direction_dataset(spark, data_dir, timeframe: str = MODEL_TIMEFRAME, side: str = MODEL_SIDE):
+    from barflow.operators import features
+    return features.direction_dataset(_timeframe_bars(spark, data_dir, timeframe), side).select(
+        *features.EXAMPLE_COLS)
+
+
+def label_long(spark, data_dir):
+    from barflow.operators import features
+    return features.label_rows(current(spark, data_dir), "long")
+
+
+def label_short(spark, data_dir):
+    from barflow.operators import features
+    return features.label_rows(current(spark, data_dir), "short")
+
+
+def chronological_split(spark, data_dir, gap: int = 0):
+    from barflow.operators import features
+    ex = features.direction_dataset(_timeframe_bars(spark, data_dir), MODEL_SIDE, gap=gap)
+    return features.split_bounds(ex)
+
+
+def feature_matrix(spark, data_dir):
+    from barflow.operators import features
+    return features.feature_array(direction_dataset(spark, data_dir))
+
+
+def threshold_scores(spark, data_dir, cutoff: float = 0.5):
+    from barflow.operators import features
+    ex = features.direction_dataset(_timeframe_bars(spark, data_dir), MODEL_SIDE, with_rsi=True)
+    return features.rule_scores(ex, cutoff)
+
+
+def binary_f1(spark, data_dir):
+    from barflow.operators import features
+    ex = features.direction_dataset(_timeframe_bars(spark, data_dir), MODEL_SIDE, with_rsi=True)
+    pred = features.rule_scores(ex.filter(F.col("split") == "test"))
+    return features.confusion(pred).select(*SERIES, "tp", "fp", "fn", "tn", "f1")
+
+
+class ModelData:
+    """Train and test rows of a direction dataset, checkpointed and cached once."""
+
+    def __init__(self, examples: DataFrame):
+        from barflow.session import cut_lineage
+        ex = cut_lineage(examples)
+        self.train = ex.filter(F.col("split") == "train").cache()
+        self.test = ex.filter(F.col("split") == "test").cache()
+        self.n_train = self.train.count()
+        self.n_test = self.test.count()
+
+    def report(self, spark, f1: float) -> DataFrame:
+        return spark.createDataFrame([(self.n_train, self.n_test, float(f1))],
+                                     "n_train bigint, n_test bigint, f1 double")
+
+
+def _model_data(spark, data_dir, timeframe: str = MODEL_TIMEFRAME,
+                side: str = MODEL_SIDE) -> ModelData:
+    from barflow.operators import features
+    return ModelData(features.direction_dataset(_timeframe_bars(spark, data_dir, timeframe), side))
+
+
+def _fit(spark, data_dir, family: str, params: dict) -> DataFrame:
+    from barflow.plans import models
+    md = _model_data(spark, data_dir)
+    f1, _ = models.fit_and_score(family, params, md.train, md.test, md.n_train)
+    return md.report(spark, f1)
+
+
+def fit_logistic(spark, data_dir, C: float = 1.0, fit_intercept: bool = True,
+                 l1_ratio: float = 0.0):
+    return _fit(spark, data_dir, "logistic",
+                {"C": C, "fit_intercept": str(fit_intercept).lower(), "l1_ratio": l1_ratio})
+
+
+def fit_svm_linear(spark, data_dir, C: float = 1.0):
+    return _fit(spark, data_dir, "svm", {"C": C, "kernel": "linear"})
+
+
+def fit_svm_rbf(spark, data_dir, C: float = 1.0, gamma: float = 0.01, components: int = 256):
+    return _fit(spark, data_dir, "svm", {"C": C, "kernel": "rbf", "gamma": gamma,
+                                         "components": components})
+
+
+def fit_svm_poly(spark, data_dir, C: float = 1.0, gamma: float = 0.01):
+    return _fit(spark, data_dir, "svm", {"C": C, "kernel": "poly", "gamma": gamma})
+
+
+def fit_svm_sigmoid(spark, data_dir, C: float = 1.0, gamma: float = 1e-4):
+    return _fit(spark, data_dir, "svm", {"C": C, "kernel": "sigmoid", "gamma": gamma})
+
+
+def fit_boosted_trees(spark, data_dir, max_depth: int = 6, learning_rate: float = 0.3,
+                      gamma: float = 0.0, max_leaves: int = 64):
+    return _fit(spark, data_dir, "boosting",
+                {"booster": "gbtree", "max_depth": max_depth, "learning_rate": learning_rate,
+                 "gamma": gamma, "max_leaves": max_leaves})
+
+
+def fit_boosted_linear(spark, data_dir, reg_alpha: float = 0.0, reg_lambda: float = 1.0):
+    return _fit(spark, data_dir, "boosting",
+                {"booster": "gblinear", "reg_alpha": reg_alpha, "reg_lambda": reg_lambda})
+
+
+def _tune(spark, data_dir, family: str, seed: int = 42, md: ModelData | None = None,
+          name: str | None = None) -> DataFrame:
+    from barflow.plans import models
+    from barflow.sources import store
+    md = md or _model_data(spark, data_dir)
+    trials = models.tune(spark, family, md.train, md.test, md.n_train, seed=seed)
+    path = store.commit(trials, table_path(spark, "trials", name or family))
+    return spark.read.parquet(path)
+
+
+def tune_logistic(spark, data_dir):
+    return _tune(spark, data_dir, "logistic")
+
+
+def tune_svm(spark, data_dir):
+    return _tune(spark, data_dir, "svm")
+
+
+def tune_boosting(spark, data_dir):
+    return _tune(spark, data_dir, "boosting")
+
+
+def best_trial(spark, data_dir):
+    from barflow.plans import models
+    md = _model_data(spark, data_dir)
+    parts = [_tune(spark, data_dir, fam, md=md) for fam in models.FAMILIES]
+    return models.best_trial(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+
+
+def model_path(spark, family: str, timeframe: str, side: str) -> str:
+    return table_path(spark, "models", f"{family}_{timeframe}_{side}")
+
+
+def train_best(spark, bars: DataFrame, family: str = "svm", side: str = MODEL_SIDE,
+               timeframe: str = MODEL_TIMEFRAME, seed: int = 42, n_trials: int | None = None):
+    """Dataset, search, refit of the winner on the same rows, report and save.
+
+    Returns (report DataFrame, fitted model, ModelData, saved path).
+    """
+    from barflow.operators import features
+    from barflow.plans import models
+    from barflow.sources import store
+    md = ModelData(features.direction_dataset(bars.filter(F.col("timeframe") == timeframe), side))
+    trials = models.tune(spark, family, md.train, md.test, md.n_train, n_trials, seed)
+    trials_path = store.commit(trials, table_path(spark, "trials", f"{family}_{timeframe}_{side}"))
+    best = models.best_trial(spark.read.parquet(trials_path)).first()
+    params = dict(best["params"])
+    f1, model = models.fit_and_score(family, params, md.train, md.test, md.n_train)
+    path = model_path(spark, family, timeframe, side)
+    model.write().overwrite().save(path)
+    report = spark.createDataFrame(
+        [(family, side, int(best["trial_id"]), params, md.n_train, md.n_test, float(f1))],
+        "family string, side string, trial_id int, params map<string,string>, "
+        "n_train bigint, n_test bigint, f1 double")
+    return report, model, md, path
+
+
+def train_best_model(spark, data_dir, family: str = "svm", side: str = MODEL_SIDE):
+    return train_best(spark, current(spark, data_dir), family, side)[0]
+
+
+def save_model(spark, data_dir, family: str = "svm"):
+    """Save the tuned model, reload it and count test rows whose prediction changed."""
+    from pyspark.ml import PipelineModel
+    _, model, md, path = train_best(spark, current(spark, data_dir), family)
+    reloaded = PipelineModel.load(path)
+    keys = [*SERIES, "ts"]
+    a = model.transform(md.test).select(*keys, F.col("prediction").alias("_a"))
+    b = reloaded.transform(md.test).select(*keys, F.col("prediction").alias("_b"))
+    diff = a.join(b, keys, "full").filter(~F.col("_a").eqNullSafe(F.col("_b"))).count()
+    return spark.createDataFrame([(path, family, diff)], "path string, family string, "
+                                                         "mismatches bigint")
+
+
+def score_examples(spark, data_dir, family: str = "svm"):
+    from barflow.plans import models
+    _, model, md, _ = train_best(spark, current(spark, data_dir), family)
+    return models.scored(model, md.test).select(*SERIES, "ts", "label", "score", "prediction")
+
+
+def score_saved_model(spark, data_dir, family: str = "svm", side: str = MODEL_SIDE,
+                      timeframe: str = MODEL_TIMEFRAME):
+    """Score every example of the timeframe, the latest bars included, with the saved model.
+
+    Trains and saves the model first when none is saved yet.
+    """
+    from pyspark.ml import PipelineModel
+    from barflow.operators import features
+    from barflow.sources import store
+    path = model_path(spark, family, timeframe, side)
+    fs, p = store._fs(spark, path)
+    cur = current(spark, data_dir)
+    if not fs.exists(p):
+        train_best(spark, cur, family, side, timeframe)
+    model = PipelineModel.load(path)
+    ex = features.direction_dataset(cur.filter(F.col("timeframe") == timeframe), side,
+                                    require_lead=False)
+    return model.transform(ex).select(*SERIES, "ts", "prediction")
+
+
+def direction_model_job(spark, data_dir, timeframe: str = MODEL_TIMEFRAME):
+    """Five-minute CSV exports -> short-side dataset -> SVM search -> refit, report, save."""
+    from barflow.sources import csv_export, store
+    lines = _lines(spark, data_dir)
+    store.commit(csv_export.rejected_lines(lines), table_path(spark, "csv_rejects"))
+    bars = csv_export.pooled_series(csv_export.parse_lines(lines))
+    from barflow.operators import features
+    md = ModelData(features.direction_dataset(bars.filter(F.col("timeframe") == timeframe),
+                                              MODEL_SIDE, subset=CSV_VALUE_COLS))
+    from barflow.plans import models
+    trials = models.tune(spark, "svm", md.train, md.test, md.n_train)
+    trials_path = store.commit(trials, table_path(spark, "trials", f"csv_svm_{timeframe}_short"))
+    best = models.best_trial(spark.read.parquet(trials_path)).first()
+    params = dict(best["params"])
+    f1, model = models.fit_and_score("svm", params, md.train, md.test, md.n_train)
+    model.write().overwrite().save(table_path(spark, "models", f"csv_svm_{timeframe}_short"))
+    return spark.createDataFrame(
+        [("svm", MODEL_SIDE, int(best["trial_id"]), params, md.n_train, md.n_test, float(f1))],
+        "family string, side string, trial_id int, params map<string,string>, "
+        "n_train bigint, n_test bigint, f1 double")

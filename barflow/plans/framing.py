@@ -134,18 +134,20 @@ def carry_sums(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
     return out.drop(*[f"_in_{c}" for c in cols], *[f"_pre_{c}" for c in cols])
 
 
-def renumber(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def renumber(df: DataFrame, keys: Sequence[str], total: str | None = None) -> DataFrame:
     """Re-rank ``seq`` from 1 after rows were filtered out.
 
     ``df`` carries ``_blk`` of the old numbering and is partitioned by
-    (series, ``_blk``), so only a per-block count table moves.
+    (series, ``_blk``), so only a per-block count table moves.  With ``total``
+    that column holds the number of rows left in the series.
     """
     keys = list(keys)
     local = df.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, BLK).orderBy("seq")))
     counts = local.groupBy(*keys, BLK).agg(F.count(F.lit(1)).alias("_n"))
+    extra = [F.sum("_n").over(Window.partitionBy(*keys)).alias(total)] if total else []
     offsets = counts.select(*keys, BLK, F.coalesce(F.sum("_n").over(
         Window.partitionBy(*keys).orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_off"))
+        F.lit(0)).alias("_off"), *extra)
     return (local.join(offsets, [*keys, BLK])
             .withColumn("seq", (F.col("_off") + F.col("_rn")).cast("long"))
             .drop("_rn", "_off"))
