@@ -552,3 +552,26 @@ def direction_model_job(spark, data_dir, timeframe: str = MODEL_TIMEFRAME):
         [("svm", MODEL_SIDE, int(best["trial_id"]), params, md.n_train, md.n_test, float(f1))],
         "family string, side string, trial_id int, params map<string,string>, "
         "n_train bigint, n_test bigint, f1 double")
+
+
+# ---------------------------------------------------------------- stored configurations
+
+def _prepare(bars, rule, rsi_window, short, long_):
+    return prepared_for(rule, bars, rsi_window, short or 5, long_ or 21)
+
+
+def backtest_configs(spark, data_dir):
+    """Every stored configuration on every matching series: one summary row per account.
+
+    Writes the lots and equity tables partitioned by config_id; each run commits a
+    complete new snapshot, so a rerun replaces earlier output instead of adding to it.
+    """
+    from barflow.sources import store
+    configs = spark.read.parquet(_table(data_dir, "strategy_configs"))
+    res = backtest.run_configs(current(spark, data_dir), configs, _prepare)
+    store.commit(res["lots"], table_path(spark, "backtests", "configs", "lots"),
+                 partition_by=("config_id",))
+    store.commit(res["equity"], table_path(spark, "backtests", "configs", "equity"),
+                 partition_by=("config_id",))
+    return res["summary"].select("config_id", *SERIES, "entries", "exits", "refused",
+                                 "open_lots", "final_cash", "final_equity")

@@ -268,3 +268,82 @@ def walk_accounts(events: DataFrame, keys: Sequence[str], latch: bool) -> DataFr
 
     return (events.repartition(*keys).sortWithinPartitions(*keys, "seq", "_kind")
             .groupBy(*keys).applyInPandas(walk, schema))
+
+
+# ---------------------------------------------------------------- stored configurations
+
+CONFIG_KEYS = ("config_id", "symbol", "timeframe")
+# The configuration table is a small, fixed list; refuse to treat a large one as such.
+MAX_CONFIGS = 10_000
+
+
+def config_accounts(bars_by_group, configs: list[dict]) -> DataFrame:
+    """Bars of every account: one copy of a series' bars per matching configuration.
+
+    ``bars_by_group`` maps an indicator group (strategy, rsi_window, sma_short,
+    sma_long) to its prepared bars; ``configs`` are the group's rows of the
+    configuration table.  A null timeframe matches every series.  The
+    configuration id is fanned out with ``explode`` over the (bounded) list of
+    matching configurations, and the parameters come from a broadcast of that
+    list, so no join on the series key is needed.
+    """
+    spark = bars_by_group.sparkSession
+    ids = F.array_compact(F.array(*[
+        F.when(F.lit(True) if c["timeframe"] is None else (F.col("timeframe") == c["timeframe"]),
+               F.lit(int(c["config_id"]))) for c in configs]))
+    params = spark.createDataFrame(
+        [(int(c["config_id"]), int(c["shares"]), float(c["initial_cash"]),
+          float(c["commission_rate"]), float(c["stop_loss"]), float(c["take_profit"]),
+          None if c["rsi_threshold"] is None else float(c["rsi_threshold"])) for c in configs],
+        "config_id long, _p_shares long, _p_cash double, _p_rate double, _p_stop double, "
+        "_p_take double, _p_rsi_lo double")
+    return (bars_by_group.withColumn("config_id", F.explode(ids))
+            .join(F.broadcast(params), "config_id"))
+
+
+def run_configs(bars: DataFrame, configs: DataFrame, prepare) -> dict[str, DataFrame]:
+    """Run every stored configuration on every matching series of current ``bars``.
+
+    ``prepare(bars, rule, rsi_window, short, long)`` returns prepared bars for
+    one indicator group.  Returns ``lots``, ``equity`` and ``summary`` keyed by
+    (config_id, symbol, timeframe).
+    """
+    n = configs.count()
+    if n > MAX_CONFIGS:
+        raise ValueError(f"{n} configurations; expected a small fixed table")
+    rows = [r.asDict() for r in configs.collect()]
+    groups: dict[tuple, list[dict]] = {}
+    for r in rows:
+        if r["strategy"] not in RULES:
+            raise ValueError(f"unknown strategy {r['strategy']!r} in config {r['config_id']}")
+        key = (r["strategy"], int(r["rsi_window"]),
+               int(r["sma_short"]) if r["strategy"] == "sma_cross" else None,
+               int(r["sma_long"]) if r["strategy"] == "sma_cross" else None)
+        groups.setdefault(key, []).append(r)
+    out: dict[str, list[DataFrame]] = {"lots": [], "equity": [], "summary": []}
+    for rule in RULES:
+        parts = []
+        for (strategy, window, short, long_), cfgs in sorted(groups.items(), key=str):
+            if strategy != rule:
+                continue
+            tfs = {c["timeframe"] for c in cfgs}
+            subset = bars if None in tfs else bars.filter(F.col("timeframe").isin(*tfs))
+            prepared = prepare(subset, rule, window, short, long_)
+            parts.append(config_accounts(prepared.select(*SERIES, "seq", "ts", "open", "close",
+                                                         "rsi", *(["regime"] if short else [])),
+                                         cfgs))
+        if not parts:
+            continue
+        allbars = parts[0]
+        for p in parts[1:]:
+            allbars = allbars.unionByName(p)
+        res = run(allbars, rule, keys=CONFIG_KEYS)
+        for k in out:
+            out[k].append(res[k])
+    merged = {}
+    for k, dfs in out.items():
+        acc = dfs[0]
+        for d in dfs[1:]:
+            acc = acc.unionByName(d)
+        merged[k] = acc
+    return merged
