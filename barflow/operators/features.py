@@ -14,6 +14,7 @@ those).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +58,10 @@ def direction_dataset(bars: DataFrame, side: str = "short", horizon: int = 5,
     needed = ["lag_1", "lag_2", "lag_3", *subset] + ([lead] if require_lead else [])
     x = x.filter(all_present(needed))
     x = framing.renumber(x, SERIES, total="_n").drop(BLK)
-    n_test = F.ceil(F.col("_n") * F.lit(float(test_fraction)))
+    frac = Fraction(str(test_fraction)).limit_denominator(1_000_000)
+    # ceil(n * fraction) in exact integer arithmetic: n * 0.2 in doubles can land just above a whole number.
+    n_test = F.floor((F.col("_n") * F.lit(frac.numerator) + F.lit(frac.denominator - 1))
+                     / F.lit(frac.denominator))
     first_test = F.col("_n") - n_test + F.lit(1)
     split = (F.when(F.col(lead).isNull(), F.lit(None).cast("string"))
              .when(F.col("seq") >= first_test, F.lit("test"))
