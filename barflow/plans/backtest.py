@@ -277,6 +277,22 @@ CONFIG_KEYS = ("config_id", "symbol", "timeframe")
 MAX_CONFIGS = 10_000
 
 
+# Settings a stored configuration may leave empty, filled with the rules' defaults.
+DEFAULT_SMA = (5, 21)
+DEFAULT_RSI_THRESHOLD = 30.0
+
+
+def normalise_config(c: dict) -> dict:
+    """Fill the optional settings of a configuration row that its rule needs."""
+    c = dict(c)
+    if c["strategy"] == "sma_cross":
+        c["sma_short"] = int(c["sma_short"]) if c.get("sma_short") is not None else DEFAULT_SMA[0]
+        c["sma_long"] = int(c["sma_long"]) if c.get("sma_long") is not None else DEFAULT_SMA[1]
+    if c["strategy"] == "rsi_oversold" and c.get("rsi_threshold") is None:
+        c["rsi_threshold"] = DEFAULT_RSI_THRESHOLD
+    return c
+
+
 def config_accounts(bars_by_group, configs: list[dict]) -> DataFrame:
     """Bars of every account: one copy of a series' bars per matching configuration.
 
@@ -311,7 +327,7 @@ def run_configs(bars: DataFrame, configs: DataFrame, prepare) -> dict[str, DataF
     n = configs.count()
     if n > MAX_CONFIGS:
         raise ValueError(f"{n} configurations; expected a small fixed table")
-    rows = [r.asDict() for r in configs.collect()]
+    rows = [normalise_config(r.asDict()) for r in configs.collect()]
     groups: dict[tuple, list[dict]] = {}
     for r in rows:
         if r["strategy"] not in RULES:
