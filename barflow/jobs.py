@@ -228,10 +228,11 @@ def affordable_lots(spark, data_dir, initial: float = 20_000.0, rate: float = 0.
 # ---------------------------------------------------------------- strategy reports
 
 def _default_runs(spark, bars: DataFrame) -> dict[str, dict[str, DataFrame]]:
-    base = series.rsi_prepared(bars)
+    from barflow.session import cut_lineage
+    base = cut_lineage(series.rsi_prepared(bars))
     out = {}
     for rule in backtest.RULES:
-        prepared = (series.sma_prepared(bars) if rule == "sma_cross" else base)
+        prepared = (series.sma_from_prepared(base) if rule == "sma_cross" else base)
         out[rule] = backtest.run(backtest.with_params(prepared, **backtest.DEFAULTS[rule]), rule)
     return out
 
@@ -304,11 +305,11 @@ def technical_backtest_job(spark, data_dir, timeframe: str = "1h"):
         F.col("timeframe") == timeframe)
     ind = indicators.with_indicators(bars, rsi_window=14, sma=(5, 21))
     store.commit(ind, table_path(spark, "indicators", timeframe))
-    base = series.rsi_prepared(bars, subset=CSV_VALUE_COLS)
+    from barflow.session import cut_lineage
+    base = cut_lineage(series.rsi_prepared(bars, subset=CSV_VALUE_COLS))
     summaries = []
     for rule in backtest.RULES:
-        prepared = (series.sma_prepared(bars, subset=CSV_VALUE_COLS) if rule == "sma_cross"
-                    else base)
+        prepared = series.sma_from_prepared(base) if rule == "sma_cross" else base
         res = backtest.run(backtest.with_params(prepared, **backtest.DEFAULTS[rule]), rule)
         store.commit(res["lots"], table_path(spark, "backtests", f"csv_{timeframe}_{rule}", "lots"))
         store.commit(res["equity"], table_path(spark, "backtests", f"csv_{timeframe}_{rule}",
@@ -556,8 +557,8 @@ def direction_model_job(spark, data_dir, timeframe: str = MODEL_TIMEFRAME):
 
 # ---------------------------------------------------------------- stored configurations
 
-def _prepare(bars, rule, rsi_window, short, long_):
-    return prepared_for(rule, bars, rsi_window, short or 5, long_ or 21)
+def _rsi_base(bars, rsi_window):
+    return series.rsi_prepared(bars, rsi_window=rsi_window)
 
 
 def backtest_configs(spark, data_dir):
@@ -568,7 +569,7 @@ def backtest_configs(spark, data_dir):
     """
     from barflow.sources import store
     configs = spark.read.parquet(_table(data_dir, "strategy_configs"))
-    res = backtest.run_configs(current(spark, data_dir), configs, _prepare)
+    res = backtest.run_configs(current(spark, data_dir), configs, _rsi_base)
     store.commit(res["lots"], table_path(spark, "backtests", "configs", "lots"),
                  partition_by=("config_id",))
     store.commit(res["equity"], table_path(spark, "backtests", "configs", "equity"),

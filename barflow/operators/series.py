@@ -46,10 +46,19 @@ def sma_prepared(bars: DataFrame, keys: Sequence[str] = SERIES, rsi_window: int
                  short: int = 5, long: int = 21,
                  subset: Sequence[str] = VALUE_COLS) -> DataFrame:
     """RSI-prepared bars with both means and the exact regime, minus the mean warm-up."""
-    x = rsi_prepared(bars, keys, rsi_window, subset)
-    x = with_indicators(x, keys, sma=(short, long), regime=(short, long), keep_block=True)
-    x = x.filter(F.col(f"sma_{short}").isNotNull() & F.col(f"sma_{long}").isNotNull())
-    return framing.renumber(x, keys).drop(BLK)
+    return sma_from_prepared(rsi_prepared(bars, keys, rsi_window, subset), keys, short, long)
+
+
+def sma_from_prepared(prepared: DataFrame, keys: Sequence[str] = SERIES, short: int = 5,
+                      long: int = 21) -> DataFrame:
+    """Add both means and the regime to RSI-prepared bars and drop the mean warm-up.
+
+    Prepared bars have no missing close, so a mean is null exactly on the first
+    ``long - 1`` rows of a series; dropping them shifts ``seq`` by that amount.
+    """
+    x = with_indicators(prepared, keys, sma=(short, long), regime=(short, long))
+    return (x.filter(F.col("seq") >= long)
+            .withColumn("seq", F.col("seq") - F.lit(long - 1)))
 
 
 def first_bar_state(prepared: DataFrame, short: int = 5, long: int = 21) -> DataFrame:

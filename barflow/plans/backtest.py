@@ -157,6 +157,9 @@ def run(bars: DataFrame, rule: str, keys: Sequence[str] = SERIES,
     candidates = (fast.unionByName(fast_other).unionByName(slow).drop(*drop))
     if not latch:
         candidates = candidates.filter(F.col("cross"))
+    if checkpoint:
+        # Lots, equity and the summary all read the decided candidates: decide once.
+        candidates = cut_lineage(candidates)
     lots_all = candidates.filter(F.col("admitted"))
     lots = lots_all.select(*keys, *LOT_OUT)
 
@@ -317,13 +320,15 @@ def config_accounts(bars_by_group, configs: list[dict]) -> DataFrame:
             .join(F.broadcast(params), "config_id"))
 
 
-def run_configs(bars: DataFrame, configs: DataFrame, prepare) -> dict[str, DataFrame]:
+def run_configs(bars: DataFrame, configs: DataFrame, rsi_base) -> dict[str, DataFrame]:
     """Run every stored configuration on every matching series of current ``bars``.
 
-    ``prepare(bars, rule, rsi_window, short, long)`` returns prepared bars for
-    one indicator group.  Returns ``lots``, ``equity`` and ``summary`` keyed by
-    (config_id, symbol, timeframe).
+    ``rsi_base(bars, rsi_window)`` returns RSI-prepared bars; it is built once
+    per RSI window and every crossover group derives its bars from it.
+    Returns ``lots``, ``equity`` and ``summary`` keyed by (config_id, symbol,
+    timeframe).
     """
+    from barflow.operators.series import sma_from_prepared
     n = configs.count()
     if n > MAX_CONFIGS:
         raise ValueError(f"{n} configurations; expected a small fixed table")
@@ -336,6 +341,18 @@ def run_configs(bars: DataFrame, configs: DataFrame, prepare) -> dict[str, DataF
                int(r["sma_short"]) if r["strategy"] == "sma_cross" else None,
                int(r["sma_long"]) if r["strategy"] == "sma_cross" else None)
         groups.setdefault(key, []).append(r)
+    bases: dict[int, DataFrame] = {}
+
+    def prepare(subset_tfs, rule, window, short, long_):
+        if window not in bases:
+            needed = {c["timeframe"] for c in rows if int(c["rsi_window"]) == window}
+            src = bars if None in needed else bars.filter(F.col("timeframe").isin(*needed))
+            bases[window] = cut_lineage(rsi_base(src, window))
+        base = bases[window]
+        if None not in subset_tfs:
+            base = base.filter(F.col("timeframe").isin(*subset_tfs))
+        return sma_from_prepared(base, SERIES, short, long_) if rule == "sma_cross" else base
+
     out: dict[str, list[DataFrame]] = {"lots": [], "equity": [], "summary": []}
     for rule in RULES:
         parts = []
@@ -343,8 +360,7 @@ def run_configs(bars: DataFrame, configs: DataFrame, prepare) -> dict[str, DataF
             if strategy != rule:
                 continue
             tfs = {c["timeframe"] for c in cfgs}
-            subset = bars if None in tfs else bars.filter(F.col("timeframe").isin(*tfs))
-            prepared = prepare(subset, rule, window, short, long_)
+            prepared = prepare(tfs, rule, window, short, long_)
             parts.append(config_accounts(prepared.select(*SERIES, "seq", "ts", "open", "close",
                                                          "rsi", *(["regime"] if short else [])),
                                          cfgs))

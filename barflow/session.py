@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES_CONF = "barflow.tables.dir"
@@ -72,9 +73,18 @@ def table_path(spark: SparkSession, *parts: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the session's shared checkpoint folder."""
+    """Reliable checkpoint into the session's shared checkpoint folder.
+
+    The plan is cached for the duration of the checkpoint so it runs once
+    (writing a checkpoint otherwise recomputes it); the checkpointed
+    DataFrame keeps the plan's partitioning, so later windows and joins on
+    the same keys do not shuffle again.
+    """
     configure(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist(blocking=False)
+    return out
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
