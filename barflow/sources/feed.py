@@ -111,5 +111,13 @@ def current_bars(feed: DataFrame, with_seq: bool = True) -> DataFrame:
     return number_rows(cur, SERIES, order=("ts",), partitioned=True)
 
 
+def current_bars_from_table(current: DataFrame) -> DataFrame:
+    """Number ``seq`` on rows that are already current bars (one per bar)."""
+    x = (current.select(*CURRENT_COLS)
+         .withColumn("_tb", time_bucket(F.col("ts"), F.col("timeframe")))
+         .repartition(*SERIES, "_tb"))
+    return number_rows(x, SERIES, order=("ts",), partitioned=True)
+
+
 def load_current_bars(spark: SparkSession, path: str) -> DataFrame:
     return current_bars(spark.read.parquet(path))
