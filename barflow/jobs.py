@@ -164,8 +164,11 @@ def bracket_lots(spark, data_dir):
 
 
 def _exits(spark, data_dir):
+    """Bars with RSI (materialised once: the exit search, lots and curve all read them) and
+    every candidate lot with its exit."""
     from barflow.operators import ledger
-    bars = _rsi_bars(spark, data_dir)
+    from barflow.session import cut_lineage
+    bars = cut_lineage(_rsi_bars(spark, data_dir).select(*SERIES, "seq", "ts", "close", "rsi"))
     return bars, ledger.first_touch_exit(_candidate_lots(bars), bars)
 
 
