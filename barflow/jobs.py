@@ -15,7 +15,7 @@ from barflow import SERIES
 from barflow.functions.columns import VALUE_COLS, rsi_zone
 from barflow.operators import indicators, series
 from barflow.plans import backtest
-from barflow.session import configure, table_path
+from barflow.session import configure, source_key, table_path
 from barflow.sources import feed
 
 
@@ -37,7 +37,7 @@ def quarantine_bad_bars(spark, data_dir):
 def merge_bar_corrections(spark, data_dir):
     from barflow.sources import store
     return store.merge_feed(spark, spark.read.parquet(_table(data_dir, "price_bars")),
-                            table_path(spark, "current_bars"))
+                            table_path(spark, "current_bars", source_key(data_dir)))
 
 
 def ingest_bar_feed(spark, data_dir):
@@ -465,12 +465,13 @@ def best_trial(spark, data_dir):
     return models.best_trial(parts[0].unionByName(parts[1]).unionByName(parts[2]))
 
 
-def model_path(spark, family: str, timeframe: str, side: str) -> str:
-    return table_path(spark, "models", f"{family}_{timeframe}_{side}")
+def model_path(spark, family: str, timeframe: str, side: str, source: str = "") -> str:
+    return table_path(spark, "models", source, f"{family}_{timeframe}_{side}")
 
 
 def train_best(spark, bars: DataFrame, family: str = "svm", side: str = MODEL_SIDE,
-               timeframe: str = MODEL_TIMEFRAME, seed: int = 42, n_trials: int | None = None):
+               timeframe: str = MODEL_TIMEFRAME, seed: int = 42, n_trials: int | None = None,
+               source: str = ""):
     """Dataset, search, refit of the winner on the same rows, report and save.
 
     Returns (report DataFrame, fitted model, ModelData, saved path).
@@ -484,7 +485,7 @@ def train_best(spark, bars: DataFrame, family: str = "svm", side: str = MODEL_SI
     best = models.best_trial(spark.read.parquet(trials_path)).first()
     params = dict(best["params"])
     f1, model = models.fit_and_score(family, params, md.train, md.test, md.n_train)
-    path = model_path(spark, family, timeframe, side)
+    path = model_path(spark, family, timeframe, side, source)
     model.write().overwrite().save(path)
     report = spark.createDataFrame(
         [(family, side, int(best["trial_id"]), params, md.n_train, md.n_test, float(f1))],
@@ -494,13 +495,15 @@ def train_best(spark, bars: DataFrame, family: str = "svm", side: str = MODEL_SI
 
 
 def train_best_model(spark, data_dir, family: str = "svm", side: str = MODEL_SIDE):
-    return train_best(spark, current(spark, data_dir), family, side)[0]
+    return train_best(spark, current(spark, data_dir), family, side,
+                      source=source_key(data_dir))[0]
 
 
 def save_model(spark, data_dir, family: str = "svm"):
     """Save the tuned model, reload it and count test rows whose prediction changed."""
     from pyspark.ml import PipelineModel
-    _, model, md, path = train_best(spark, current(spark, data_dir), family)
+    _, model, md, path = train_best(spark, current(spark, data_dir), family,
+                                    source=source_key(data_dir))
     reloaded = PipelineModel.load(path)
     keys = [*SERIES, "ts"]
     a = model.transform(md.test).select(*keys, F.col("prediction").alias("_a"))
@@ -512,7 +515,8 @@ def save_model(spark, data_dir, family: str = "svm"):
 
 def score_examples(spark, data_dir, family: str = "svm"):
     from barflow.plans import models
-    _, model, md, _ = train_best(spark, current(spark, data_dir), family)
+    _, model, md, _ = train_best(spark, current(spark, data_dir), family,
+                                 source=source_key(data_dir))
     return models.scored(model, md.test).select(*SERIES, "ts", "label", "score", "prediction")
 
 
@@ -525,11 +529,11 @@ def score_saved_model(spark, data_dir, family: str = "svm", side: str = MODEL_SI
     from pyspark.ml import PipelineModel
     from barflow.operators import features
     from barflow.sources import store
-    path = model_path(spark, family, timeframe, side)
+    path = model_path(spark, family, timeframe, side, source_key(data_dir))
     fs, p = store._fs(spark, path)
     cur = current(spark, data_dir)
     if not fs.exists(p):
-        train_best(spark, cur, family, side, timeframe)
+        train_best(spark, cur, family, side, timeframe, source=source_key(data_dir))
     model = PipelineModel.load(path)
     ex = features.direction_dataset(cur.filter(F.col("timeframe") == timeframe), side,
                                     require_lead=False)
@@ -551,7 +555,8 @@ def direction_model_job(spark, data_dir, timeframe: str = MODEL_TIMEFRAME):
     best = models.best_trial(spark.read.parquet(trials_path)).first()
     params = dict(best["params"])
     f1, model = models.fit_and_score("svm", params, md.train, md.test, md.n_train)
-    model.write().overwrite().save(table_path(spark, "models", f"csv_svm_{timeframe}_short"))
+    model.write().overwrite().save(table_path(spark, "models", source_key(data_dir),
+                                              f"csv_svm_{timeframe}_short"))
     return spark.createDataFrame(
         [("svm", MODEL_SIDE, int(best["trial_id"]), params, md.n_train, md.n_test, float(f1))],
         "family string, side string, trial_id int, params map<string,string>, "

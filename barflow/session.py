@@ -68,8 +68,16 @@ def tables_root(spark: SparkSession) -> str:
     return root
 
 
+def source_key(path: str) -> str:
+    """A short stable name for an input folder, so tables fed from it stay apart."""
+    import hashlib
+    clean = path.rstrip("/")
+    tail = "".join(ch if ch.isalnum() else "_" for ch in os.path.basename(clean))[:40]
+    return f"{tail}-{hashlib.sha1(clean.encode()).hexdigest()[:10]}"
+
+
 def table_path(spark: SparkSession, *parts: str) -> str:
-    return "/".join([tables_root(spark).rstrip("/"), *parts])
+    return "/".join([tables_root(spark).rstrip("/"), *[p for p in parts if p]])
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
