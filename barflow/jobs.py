@@ -23,9 +23,17 @@ def _table(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
+def current(spark: SparkSession, data_dir: str, timeframe: str | None = None) -> DataFrame:
+    """Current bars of the feed in ``data_dir``, optionally of one timeframe only.
+
+    Series are independent, so a timeframe filter is applied to the raw feed,
+    where it reaches the Parquet scan.
+    """
     configure(spark)
-    return feed.current_bars(spark.read.parquet(_table(data_dir, "price_bars")))
+    raw = spark.read.parquet(_table(data_dir, "price_bars"))
+    if timeframe is not None:
+        raw = raw.filter(F.col("timeframe") == timeframe)
+    return feed.current_bars(raw)
 
 
 # ---------------------------------------------------------------- feed jobs
@@ -329,7 +337,7 @@ MODEL_SIDE = "short"
 
 
 def _timeframe_bars(spark, data_dir, timeframe: str = MODEL_TIMEFRAME) -> DataFrame:
-    return current(spark, data_dir).filter(F.col("timeframe") == timeframe)
+    return current(spark, data_dir, timeframe)
 
 
 def direction_dataset(spark, data_dir, timeframe: str = MODEL_TIMEFRAME, side: str = MODEL_SIDE):
@@ -495,14 +503,14 @@ def train_best(spark, bars: DataFrame, family: str = "svm", side: str = MODEL_SI
 
 
 def train_best_model(spark, data_dir, family: str = "svm", side: str = MODEL_SIDE):
-    return train_best(spark, current(spark, data_dir), family, side,
+    return train_best(spark, _timeframe_bars(spark, data_dir), family, side,
                       source=source_key(data_dir))[0]
 
 
 def save_model(spark, data_dir, family: str = "svm"):
     """Save the tuned model, reload it and count test rows whose prediction changed."""
     from pyspark.ml import PipelineModel
-    _, model, md, path = train_best(spark, current(spark, data_dir), family,
+    _, model, md, path = train_best(spark, _timeframe_bars(spark, data_dir), family,
                                     source=source_key(data_dir))
     reloaded = PipelineModel.load(path)
     keys = [*SERIES, "ts"]
@@ -515,7 +523,7 @@ def save_model(spark, data_dir, family: str = "svm"):
 
 def score_examples(spark, data_dir, family: str = "svm"):
     from barflow.plans import models
-    _, model, md, _ = train_best(spark, current(spark, data_dir), family,
+    _, model, md, _ = train_best(spark, _timeframe_bars(spark, data_dir), family,
                                  source=source_key(data_dir))
     return models.scored(model, md.test).select(*SERIES, "ts", "label", "score", "prediction")
 
@@ -531,7 +539,7 @@ def score_saved_model(spark, data_dir, family: str = "svm", side: str = MODEL_SI
     from barflow.sources import store
     path = model_path(spark, family, timeframe, side, source_key(data_dir))
     fs, p = store._fs(spark, path)
-    cur = current(spark, data_dir)
+    cur = current(spark, data_dir, timeframe)
     if not fs.exists(p):
         train_best(spark, cur, family, side, timeframe, source=source_key(data_dir))
     model = PipelineModel.load(path)
