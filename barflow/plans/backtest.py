@@ -37,6 +37,7 @@ from barflow.operators import ledger
 from barflow.operators.indicators import with_cross_signal
 from barflow.plans import framing
 from barflow.plans.framing import BLK
+from barflow.plans.joins import small_side
 from barflow.session import cut_lineage
 
 RULES = ("bullish_bar", "rsi_oversold", "sma_cross")
@@ -123,6 +124,10 @@ def run(bars: DataFrame, rule: str, keys: Sequence[str] = SERIES,
     line = line.withColumn("_cash", F.col("_p_cash") + F.col("cash_delta_cum"))
     short = (line.filter(F.col("_need").isNotNull() & (F.col("_cash") <= F.col("_need")))
              .select(*keys).distinct().withColumn("_short", F.lit(True)))
+    if checkpoint:
+        # One row per short account: materialise it, then broadcast it if it is small,
+        # so a hot account's candidates are never shuffled onto one task to meet it.
+        short = small_side(cut_lineage(short))
     fast_cash = line.select(*keys, F.col("seq").alias("entry_seq"), "_cash")
 
     flagged = cands.join(short, keys, "left").withColumn(

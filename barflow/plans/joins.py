@@ -1,0 +1,19 @@
+"""Joins against a side that is usually small.
+
+A side is broadcast only after its row count is checked against a bound;
+beyond the bound the join stays a shuffle join, which adaptive execution can
+still split when one key is hot.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a narrow key table that are safe to ship to every executor.
+BROADCAST_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.count() <= max_rows else df

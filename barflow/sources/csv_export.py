@@ -7,9 +7,9 @@ one row per file), joined to that file's data lines, and every wanted column
 is then read from the cell at its position.  Lines whose cell count differs
 from the header's cannot be bound and are returned as rejects instead.
 
-The join is keyed by file; a very large export is a hot key, which adaptive
-execution splits (skew join) or serves by broadcasting the header table when
-it is small.
+The header table has one row per file; it is broadcast after a row-count
+check, so a very large export never becomes a hot shuffle key.  Beyond the
+bound the join is a shuffle join that adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from barflow import SERIES
 from barflow.plans.framing import number_rows, time_bucket
+from barflow.plans.joins import small_side
 
 # Header names an export may use, and the output column each one fills.
 HEADER_COLUMNS = {
@@ -60,7 +61,7 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 def bound_lines(lines: DataFrame) -> DataFrame:
     """Data lines joined to their header, with ``header_cells`` and ``line_cells``."""
-    return (_data_lines(lines).join(headers(lines), "file_name")
+    return (_data_lines(lines).join(small_side(headers(lines)), "file_name")
             .withColumn("line_cells", F.size("_cells")))
 
 
