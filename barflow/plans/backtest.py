@@ -76,9 +76,15 @@ def signal_column(rule: str):
 
 
 def run(bars: DataFrame, rule: str, keys: Sequence[str] = SERIES,
-        checkpoint: bool = True) -> dict[str, DataFrame]:
+        checkpoint: bool = True, tree_bars: DataFrame | None = None,
+        tree_keys: Sequence[str] | None = None) -> dict[str, DataFrame]:
     """Backtest ``rule`` over prepared ``bars`` (with ``_p_*`` parameter columns).
 
+    ``tree_bars`` / ``tree_keys`` optionally give the bars once per shared bar
+    set (keyed by ``tree_keys``, columns carried by ``bars`` too) when many
+    accounts trade the same bars; exits are then searched in one block tree
+    per bar set instead of one per account.
+
     Returns ``lots`` (admitted lots with exits), ``equity`` (seed row plus one
     row per bar), ``candidates`` (every candidate with ``admitted``,
     ``refused`` and ``cash_after``) and ``summary`` (one row per account).
@@ -97,11 +103,15 @@ def run(bars: DataFrame, rule: str, keys: Sequence[str] = SERIES,
     else:
         marked = bars.withColumn("cross", signal_column(rule))
         cand_rows = marked.filter(F.col("cross"))
+    extra = [k for k in (tree_keys or []) if k not in keys]
     cands = ledger.bracket_lots(cand_rows, F.col("_p_shares"), F.col("_p_stop"),
-                                F.col("_p_take"), keys=keys + ["cross", *PARAMS])
+                                F.col("_p_take"), keys=keys + extra + ["cross", *PARAMS])
     cands = cands.withColumn("_cost", entry_cost(F.col("entry_price"), F.col("shares"),
                                                  F.col("_p_rate")))
-    cands = ledger.first_touch_exit(cands, bars, keys)
+    if tree_bars is not None:
+        cands = ledger.first_touch_exit(cands, tree_bars, list(tree_keys)).drop(*extra)
+    else:
+        cands = ledger.first_touch_exit(cands, bars, keys)
     cands = ledger.commission_amounts(cands, F.col("_p_rate"))
     if checkpoint:
         cands = cut_lineage(cands)
@@ -301,28 +311,33 @@ def normalise_config(c: dict) -> dict:
     return c
 
 
-def config_accounts(bars_by_group, configs: list[dict]) -> DataFrame:
+def config_accounts(bars: DataFrame, configs_by_set: dict[int, list[dict]]) -> DataFrame:
     """Bars of every account: one copy of a series' bars per matching configuration.
 
-    ``bars_by_group`` maps an indicator group (strategy, rsi_window, sma_short,
-    sma_long) to its prepared bars; ``configs`` are the group's rows of the
-    configuration table.  A null timeframe matches every series.  The
-    configuration id is fanned out with ``explode`` over the (bounded) list of
-    matching configurations, and the parameters come from a broadcast of that
-    list, so no join on the series key is needed.
+    ``bars`` carry ``_set``, the indicator group whose prepared bars they are;
+    ``configs_by_set`` lists each group's rows of the configuration table.  A
+    null timeframe matches every series.  The configuration id is fanned out
+    with ``explode`` over the (bounded) list of matching configurations, and the
+    parameters come from a broadcast of that list, so no join on the series key
+    is needed.
     """
-    spark = bars_by_group.sparkSession
-    ids = F.array_compact(F.array(*[
-        F.when(F.lit(True) if c["timeframe"] is None else (F.col("timeframe") == c["timeframe"]),
-               F.lit(int(c["config_id"]))) for c in configs]))
-    params = spark.createDataFrame(
-        [(int(c["config_id"]), int(c["shares"]), float(c["initial_cash"]),
-          float(c["commission_rate"]), float(c["stop_loss"]), float(c["take_profit"]),
-          None if c["rsi_threshold"] is None else float(c["rsi_threshold"])) for c in configs],
-        "config_id long, _p_shares long, _p_cash double, _p_rate double, _p_stop double, "
-        "_p_take double, _p_rsi_lo double")
-    return (bars_by_group.withColumn("config_id", F.explode(ids))
-            .join(F.broadcast(params), "config_id"))
+    spark = bars.sparkSession
+    picks, params = [], []
+    for set_id, configs in configs_by_set.items():
+        for c in configs:
+            cond = F.col("_set") == set_id
+            if c["timeframe"] is not None:
+                cond = cond & (F.col("timeframe") == c["timeframe"])
+            picks.append(F.when(cond, F.lit(int(c["config_id"]))))
+            params.append((int(c["config_id"]), int(c["shares"]), float(c["initial_cash"]),
+                           float(c["commission_rate"]), float(c["stop_loss"]),
+                           float(c["take_profit"]),
+                           None if c["rsi_threshold"] is None else float(c["rsi_threshold"])))
+    table = spark.createDataFrame(
+        params, "config_id long, _p_shares long, _p_cash double, _p_rate double, "
+                "_p_stop double, _p_take double, _p_rsi_lo double")
+    return (bars.withColumn("config_id", F.explode(F.array_compact(F.array(*picks))))
+            .join(F.broadcast(table), "config_id"))
 
 
 def run_configs(bars: DataFrame, configs: DataFrame, rsi_base) -> dict[str, DataFrame]:
@@ -360,21 +375,27 @@ def run_configs(bars: DataFrame, configs: DataFrame, rsi_base) -> dict[str, Data
 
     out: dict[str, list[DataFrame]] = {"lots": [], "equity": [], "summary": []}
     for rule in RULES:
-        parts = []
-        for (strategy, window, short, long_), cfgs in sorted(groups.items(), key=str):
+        parts, by_set = [], {}
+        for set_id, ((strategy, window, short, long_), cfgs) in enumerate(
+                sorted(groups.items(), key=str)):
             if strategy != rule:
                 continue
             tfs = {c["timeframe"] for c in cfgs}
-            prepared = prepare(tfs, rule, window, short, long_)
-            parts.append(config_accounts(prepared.select(*SERIES, "seq", "ts", "open", "close",
-                                                         "rsi", *(["regime"] if short else [])),
-                                         cfgs))
+            prepared = prepare(tfs, rule, window, short, long_).select(
+                *SERIES, "seq", "ts", "open", "close", "rsi",
+                (F.col("regime") if short else F.lit(None).cast("int")).alias("regime"))
+            parts.append(prepared.withColumn("_set", F.lit(set_id)))
+            by_set[set_id] = cfgs
         if not parts:
             continue
-        allbars = parts[0]
+        shared = parts[0]
         for p in parts[1:]:
-            allbars = allbars.unionByName(p)
-        res = run(allbars, rule, keys=CONFIG_KEYS)
+            shared = shared.unionByName(p)
+        # Each group's bars once, shared by its accounts and by the exit search.
+        shared = cut_lineage(shared)
+        res = run(config_accounts(shared, by_set), rule, keys=CONFIG_KEYS,
+                  tree_bars=shared.select("_set", *SERIES, "seq", "ts", "close"),
+                  tree_keys=("_set", *SERIES))
         for k in out:
             out[k].append(res[k])
     merged = {}
