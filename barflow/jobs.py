@@ -277,6 +277,33 @@ def compare_strategies(spark, data_dir):
     return wide.select(*SERIES, *backtest.RULES, pick["s"].alias("best"))
 
 
+def equity_drawdowns(spark, data_dir):
+    """Largest peak-to-trough fall of every default strategy's equity curve per series.
+
+    Reads the committed equity curves of ``strategy_equity_curves`` (seed row
+    included), so the backtests run once and the drawdown scan starts from a
+    written table.
+    """
+    from barflow.operators import performance
+    curves = strategy_equity_curves(spark, data_dir)
+    return performance.drawdowns(curves, ["strategy", *SERIES]).select(
+        "strategy", *SERIES, *performance.DRAWDOWN_COLS)
+
+
+def trade_returns(spark, data_dir):
+    """Per default strategy and series: closed lots, win rate, holding bars and returns.
+
+    Returns are after commission on both legs: (proceeds - cost) / cost.
+    """
+    from barflow.operators import performance
+    from barflow.operators import ledger
+    runs = _default_runs(spark, current(spark, data_dir))
+    parts = [ledger.commission_amounts(r["lots"], backtest.DEFAULTS[rule]["commission_rate"])
+             .withColumn("strategy", F.lit(rule)) for rule, r in runs.items()]
+    lots = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return performance.return_summary(performance.lot_returns(lots), ["strategy", *SERIES])
+
+
 # ---------------------------------------------------------------- CSV exports
 
 def _lines(spark, data_dir) -> DataFrame:
