@@ -610,12 +610,48 @@ def backtest_configs(spark, data_dir):
     Writes the lots and equity tables partitioned by config_id; each run commits a
     complete new snapshot, so a rerun replaces earlier output instead of adding to it.
     """
+    summary, _, _ = _config_run(spark, data_dir)
+    return summary
+
+
+def _config_run(spark, data_dir) -> tuple[DataFrame, str, str]:
+    """Run every stored configuration; commit lots and equity; return summary and paths."""
     from barflow.sources import store
     configs = spark.read.parquet(_table(data_dir, "strategy_configs"))
     res = backtest.run_configs(current(spark, data_dir), configs, _rsi_base)
-    store.commit(res["lots"], table_path(spark, "backtests", "configs", "lots"),
-                 partition_by=("config_id",))
-    store.commit(res["equity"], table_path(spark, "backtests", "configs", "equity"),
-                 partition_by=("config_id",))
-    return res["summary"].select("config_id", *SERIES, "entries", "exits", "refused",
-                                 "open_lots", "final_cash", "final_equity")
+    lots_path = store.commit(res["lots"], table_path(spark, "backtests", "configs", "lots"),
+                             partition_by=("config_id",))
+    equity_path = store.commit(res["equity"], table_path(spark, "backtests", "configs", "equity"),
+                               partition_by=("config_id",))
+    summary = res["summary"].select("config_id", *SERIES, "entries", "exits", "refused",
+                                    "open_lots", "final_cash", "final_equity")
+    return summary, lots_path, equity_path
+
+
+def config_performance(spark, data_dir):
+    """Every stored configuration's account: its largest drawdown and its trade returns.
+
+    Runs the configuration backtests once, then reads their committed equity
+    and lots tables: drawdowns come from the equity curve, returns from the lots
+    with each configuration's own commission rate (the configuration table is
+    broadcast only after its row count is checked).  Accounts without lots get
+    zero counts and null return statistics.
+    """
+    from barflow.operators import ledger, performance
+    from barflow.plans.joins import small_side
+    keys = list(backtest.CONFIG_KEYS)
+    summary, lots_path, equity_path = _config_run(spark, data_dir)
+    rates = spark.read.parquet(_table(data_dir, "strategy_configs")).select(
+        "config_id", F.col("commission_rate").alias("_rate"))
+    lots = spark.read.parquet(lots_path).join(small_side(rates), "config_id")
+    lots = ledger.commission_amounts(lots, F.col("_rate"))
+    returns = performance.return_summary(performance.lot_returns(lots), keys)
+    falls = performance.drawdowns(spark.read.parquet(equity_path), keys)
+    out = falls.join(returns, keys, "left")
+    counts = ("closed_lots", "open_lots", "wins", "take_exits", "stop_exits")
+    return out.select(
+        *keys, "peak_seq", "trough_seq", "recovery_seq", "peak_equity", "trough_equity",
+        "max_drawdown", "max_drawdown_pct",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        "win_rate", "avg_holding_bars", "avg_return", "best_return", "worst_return",
+        F.coalesce("total_pnl", F.lit(0.0)).alias("total_pnl"))

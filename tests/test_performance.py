@@ -148,3 +148,32 @@ def test_trade_returns_job(spark, data_root):
                - closed.entry_price * closed.shares * (1 + rate))
         assert math.isclose(mine.total_pnl.sum(), pnl.sum(), rel_tol=1e-9, abs_tol=1e-6)
         assert mine.wins.sum() == (pnl > 0).sum()
+
+
+def test_config_performance_job(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = jobs.config_performance(spark, data_dir).toPandas()
+    summary, lots_path, equity_path = jobs._config_run(spark, data_dir)
+    summary = summary.toPandas()
+    curves = spark.read.parquet(equity_path).toPandas()
+    lots = spark.read.parquet(lots_path).toPandas()
+    rates = spark.read.parquet(os.path.join(data_dir, "strategy_configs.parquet")).toPandas()
+    rate = dict(zip(rates.config_id, rates.commission_rate))
+    key = lambda d: d.config_id.astype(str) + "|" + d.symbol + "|" + d.timeframe
+    curves["acct"] = key(curves)
+    want = brute_drawdowns(curves)
+    assert len(got) == len(want) == len(summary)
+    lots["acct"] = key(lots)
+    lots["rate"] = lots.config_id.map(rate)
+    closed = lots[lots.exit_seq.notna()]
+    pnl = (closed.exit_price * closed.shares * (1 - closed.rate)
+           - closed.entry_price * closed.shares * (1 + closed.rate))
+    pnl_by = pnl.groupby(closed.acct).sum()
+    entries = dict(zip(key(summary), summary.entries))
+    for r in got.itertuples():
+        acct = f"{r.config_id}|{r.symbol}|{r.timeframe}"
+        w = want[acct]
+        assert (r.peak_seq, r.trough_seq) == (w["peak_seq"], w["trough_seq"]), acct
+        assert math.isclose(r.max_drawdown, w["max_drawdown"], abs_tol=1e-6)
+        assert r.closed_lots + r.open_lots == entries[acct]
+        assert math.isclose(r.total_pnl, pnl_by.get(acct, 0.0), rel_tol=1e-9, abs_tol=1e-6)
