@@ -132,8 +132,9 @@ def test_equity_drawdowns_job(spark, data_root, folder):
         assert (None if pd.isna(r.recovery_seq) else int(r.recovery_seq)) == w["recovery_seq"]
 
 
-def test_trade_returns_job(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_trade_returns_job(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
     got = jobs.trade_returns(spark, data_dir).toPandas()
     rate = 0.00125
     for strategy, job in (("bullish_bar", jobs.strategy_bullish_bar),
