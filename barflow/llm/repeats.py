@@ -45,8 +45,9 @@ def describe(docs: DataFrame, key: str, text: str,
             found = runs_of(*rolling.column_bytes(batch.column(2)))
             if len(found.doc):
                 doc = pa.array(found.doc)
+                # Anchors are smallest hashes, so only their low bits tell them apart.
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((found.anchor >> 32).astype(np.int32)), pa.array(found.content),
+                    [pa.array(found.anchor.astype(np.int32)), pa.array(found.content),
                      batch.column(0).take(doc), batch.column(1).take(doc),
                      pa.array(pack_runs(found.start, found.count))],
                     names=["_anchor", "_content", "_k", "_v", "_run"])
