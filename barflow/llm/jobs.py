@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import bpe, packing, substring_dedup, suffix_dedup, token_counts
+from barflow.llm import (bpe, decontamination, packing, quality, simhash, substring_dedup,
+                         suffix_dedup, token_counts)
 
 # The tokenizer that counts and packs, in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -27,11 +28,22 @@ def tokenizer() -> str:
     return bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how well it overlaps."""
+    items = decontamination.split_answers(table(spark, data_dir, "benchmark"))
+    return decontamination.find_leaks(table(spark, data_dir, "documents"), items)
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
     return token_counts.count_tokens(table(spark, data_dir, "documents"), tokenizer())
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(table(spark, data_dir, "documents"), width=3, max_bits=3)
+
+
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur elsewhere."""
     return suffix_dedup.cut_repeats(table(spark, data_dir, "documents"), span=200).select(
@@ -48,3 +60,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens placed in training sequences of at most 1,024."""
     return packing.pack(table(spark, data_dir, "documents"), tokenizer(), END_OF_DOCUMENT,
                         capacity=1024)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a quarter of the ids is held out from learning."""
+    return quality.score_documents(table(spark, data_dir, "documents"),
+                                   table(spark, data_dir, "labels"))

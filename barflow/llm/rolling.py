@@ -46,6 +46,10 @@ def powers(n: int, name: str) -> np.ndarray:
     return known
 
 
+def as_symbols(data: np.ndarray) -> np.ndarray:
+    return BYTE_SYMBOLS[data] if data.dtype == np.uint8 else data
+
+
 class Prefix:
     """Hashes of ranges of one sequence."""
 
@@ -150,11 +154,11 @@ def chunks(bounds: np.ndarray, span: int):
 
 
 def all_runs(symbols: np.ndarray, bounds: np.ndarray, span: int, gram: int) -> Runs:
-    """``runs`` over any amount of symbols, a stretch at a time."""
+    """``runs`` over any amount of symbols, a stretch at a time; bytes are looked up there."""
     found = []
     for i, j, skip, begin, end in chunks(bounds, span):
         inner = np.clip(bounds[i:j + 1] - begin, 0, end - begin)
-        part = runs(symbols[begin:end], inner, span, gram)
+        part = runs(as_symbols(symbols[begin:end]), inner, span, gram)
         found.append(part._replace(doc=part.doc + i, start=part.start + skip))
     return Runs(*[np.concatenate(c) if found else np.zeros(0, np.int64) for c in zip(*found)]) \
         if found else Runs(*[np.zeros(0, np.int64)] * 5)
@@ -164,7 +168,7 @@ def every_range(symbols: np.ndarray, size: int) -> np.ndarray:
     """The hash of each range of ``size`` symbols of one sequence, by start."""
     if len(symbols) < size:
         return np.zeros(0, dtype=np.uint64)
-    parts = [Prefix(symbols[at:at + CHUNK + size - 1]).every(size)
+    parts = [Prefix(as_symbols(symbols[at:at + CHUNK + size - 1])).every(size)
              for at in range(0, len(symbols) - size + 1, CHUNK)]
     return np.concatenate(parts)
 
@@ -199,7 +203,7 @@ def word_symbols(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     while i < len(start):
         j = max(i + 1, int(np.searchsorted(end, start[i] + CHUNK, side="right")))
         at = int(start[i])
-        prefix = Prefix(BYTE_SYMBOLS[data[at:int(end[j - 1])]])
+        prefix = Prefix(as_symbols(data[at:int(end[j - 1])]))
         out[i:j] = prefix.ranges(start[i:j] - at, end[i:j] - at)
         i = j
     return out

@@ -100,13 +100,13 @@ def repeated_runs(docs: DataFrame, key: str, text: str, span: int, gram: int) ->
     """(_k, _v, _run) of all windows of ``span`` bytes that occur more than once."""
     kind = repeats.key_type(docs, key)
     runs = repeats.describe(docs, key, text, lambda data, bounds: rolling.all_runs(
-        rolling.BYTE_SYMBOLS[data], bounds, span, gram))
+        data, bounds, span, gram))
     first = stored(runs.repartitionByRange("_anchor", "_content", "_v", "_run").mapInArrow(
         compare_runs, f"_k {kind}, _v int, _run long, _repeated boolean, _todo boolean"),
         "suffix-runs")
 
     def hashes(data: bytes) -> np.ndarray:
-        return rolling.every_range(rolling.BYTE_SYMBOLS[np.frombuffer(data, np.uint8)], span)
+        return rolling.every_range(np.frombuffer(data, np.uint8), span)
 
     suffixes = repeats.undecided_windows(docs, key, text, first.filter("_todo"), hashes)
     second = stored(suffixes.repartitionByRange("_content", "_v", "_run").mapInArrow(
