@@ -231,3 +231,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id",
 
         result = result.unionByName(docs.select(key, text).mapInArrow(search, schema))
     return result
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, that hold no benchmark item."""
+    for index in shards(items):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+        at = docs.columns.index(text)
+
+        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            known = Terms(shared.value.term)
+            for batch in batches:
+                yield batch.filter(pa.array([
+                    not leaks_in(shared.value, known, value.as_py() or "")
+                    for value in batch.column(at)], pa.bool_()))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm import (bpe, decontamination, packing, quality, simhash, substring_dedup,
-                         suffix_dedup, token_counts)
+                         suffix_dedup, token_counts, topk, warc)
 
 # The tokenizer that counts and packs, in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -50,6 +50,17 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's WARC record, as read back from the archives written."""
+    return warc.archive_pages(table(spark, data_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "captured")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    return topk.top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 20-word windows that started earlier."""
     return substring_dedup.cut_later_repeats(table(spark, data_dir, "documents"), span=20).select(

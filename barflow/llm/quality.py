@@ -20,8 +20,8 @@ from barflow.llm.scratch import stored
 
 # Labelled rows learned from, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
-TREES = 24
-DEPTH = 4
+TREES = 16
+DEPTH = 3
 LASSO = 5e-4
 # A score from here on predicts label 1.
 CUTOFF = 0.7
@@ -100,9 +100,9 @@ def fit(examples: DataFrame) -> tuple[float, dict[Rule, float]]:
         share = seen[1.0] / sum(seen.values())
         return math.log(share / (1 - share)), {}
     lasso = LogisticRegression(labelCol="_label", featuresCol="_rules", elasticNetParam=1.0,
-                               regParam=LASSO, standardization=False, maxIter=100)
-    held = rows.select("_label", array_to_vector(
-        F.array(*[holds(r, F.col("_s")) for r in rules])).alias("_rules")).cache()
+                               regParam=LASSO, standardization=False, maxIter=50)
+    held = rows.select("_label", array_to_vector(F.transform(
+        F.array("_s"), lambda s: F.array(*[holds(r, s) for r in rules]))[0]).alias("_rules")).cache()
     model = lasso.fit(held)
     held.unpersist()
     rows.unpersist()
@@ -110,11 +110,18 @@ def fit(examples: DataFrame) -> tuple[float, dict[Rule, float]]:
 
 
 def compiled(intercept: float, weights: dict[Rule, float], stats: Column) -> Column:
-    """The ensemble as one column expression with values from 0 to 1."""
-    total = F.lit(intercept)
-    for rule, weight in weights.items():
-        total = total + F.lit(weight) * holds(rule, stats)
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
+    """The ensemble as one column expression with values from 0 to 1.
+
+    The rules are a function of one value, so the statistics are taken once a
+    row wherever the optimizer moves the expression.
+    """
+    def score(s: Column) -> Column:
+        total = F.lit(intercept)
+        for rule, weight in weights.items():
+            total = total + F.lit(weight) * holds(rule, s)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
+
+    return F.transform(F.array(stats), score)[0]
 
 
 def held_out(key: Column) -> Column:
@@ -148,3 +155,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
         F.col("_k").alias(key), held_out(F.col("_k")).alias("held_out"),
         compiled(intercept, weights, F.col("_s")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= CUTOFF).cast("int"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                   label: str = "quality") -> DataFrame:
+    """The rows of ``docs``, all columns, whose score reaches the cutoff."""
+    intercept, weights = fit(training_examples(docs, labels, key, text, label))
+    stats = F.array(*statistics(F.coalesce(F.col(text), F.lit(""))).values())
+    return docs.filter(compiled(intercept, weights, stats) >= CUTOFF)

@@ -11,8 +11,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barflow.llm import rolling
 
@@ -27,10 +28,10 @@ def unpack_runs(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return packed >> RUN_BITS, packed & ((1 << RUN_BITS) - 1)
 
 
-def identified(docs: DataFrame, key: str, text: str) -> DataFrame:
+def identified(docs: DataFrame, key: str, text: str, *more: Column) -> DataFrame:
     """(_k, _v, _t): key, text hash and text of every document."""
     return docs.select(F.col(key).alias("_k"), F.hash(text).alias("_v"),
-                       F.coalesce(F.col(text), F.lit("")).alias("_t"))
+                       F.coalesce(F.col(text), F.lit("")).alias("_t"), *more)
 
 
 def key_type(docs: DataFrame, key: str) -> str:
@@ -56,8 +57,12 @@ def describe(docs: DataFrame, key: str, text: str,
         find, f"_anchor int, _content long, _k {key_type(docs, key)}, _v int, _run long")
 
 
-def with_runs(docs: DataFrame, key: str, text: str, runs: DataFrame, how: str) -> DataFrame:
-    """Documents joined to the array of their ``runs``; ``_z`` is the text, compressed to travel."""
+def with_runs(docs: DataFrame, key: str, text: str, runs: DataFrame, how: str,
+              carry: tuple[str, ...] = ()) -> DataFrame:
+    """Documents joined to the array of their ``runs``; ``_z`` is the text, compressed to travel.
+
+    Columns named in ``carry`` come along as the struct ``_c``.
+    """
     def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd", 1)
         for batch in batches:
@@ -65,17 +70,19 @@ def with_runs(docs: DataFrame, key: str, text: str, runs: DataFrame, how: str) -
             packed = pa.array([codec.compress(t.as_buffer(), asbytes=True) if len(t.as_buffer())
                                else b"" for t in texts], pa.binary())
             size = pa.compute.binary_length(texts)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], packed, size],
-                                             names=["_k", "_v", "_z", "_size"])
-
-    kind = key_type(docs, key)
-    texts = identified(docs, key, text).mapInArrow(
-        squeeze, f"_k {kind}, _v int, _z binary, _size long")
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], packed, size, batch.column(3)],
+                                             names=["_k", "_v", "_z", "_size", "_c"])
+
+    carried = F.struct(*carry) if carry else F.lit(0)
+    source = identified(docs, key, text, carried.alias("_c"))
+    texts = source.mapInArrow(squeeze, T.StructType([
+        *source.schema.fields[:2], T.StructField("_z", T.BinaryType()),
+        T.StructField("_size", T.LongType()), source.schema["_c"]]))
     per_doc = (runs.groupBy(F.col("_k").alias("_rk"), F.col("_v").alias("_rv"))
                .agg(F.collect_set("_run").alias("_runs")))
     return (texts.join(per_doc, F.col("_k").eqNullSafe(F.col("_rk"))
                        & (F.col("_v") == F.col("_rv")), how)
-            .select("_k", "_v", "_z", "_size", "_runs"))
+            .select("_k", "_v", "_z", "_size", "_runs", "_c"))
 
 
 def unsqueezed(batch: pa.RecordBatch) -> Iterator[tuple[bytes, np.ndarray]]:

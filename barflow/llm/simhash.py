@@ -241,3 +241,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     of = stored(named.join(groups, "_root").select("_f", "component_id"), "simhash-groups")
     return prints.join(of, "_f").select(
         key, F.lower(F.lpad(F.hex("_f"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 3,
+                      max_bits: int = 3) -> DataFrame:
+    """The rows of ``docs``, all columns, with one document of each near-duplicate group.
+
+    The smallest key stays, once.  A document without a key can't be named as
+    the one to keep or drop, so it stays.
+    """
+    groups = near_duplicates(docs, key, text, width, max_bits)
+    first = groups.filter(F.col(key) == F.col("component_id")).select(key).distinct()
+    return (docs.join(first, key, "left_semi").dropDuplicates([key])
+            .unionByName(docs.filter(F.col(key).isNull())))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barflow.llm import repeats, rolling
 from barflow.llm.scratch import stored
@@ -123,14 +124,15 @@ def repeated_runs(docs: DataFrame, key: str, text: str, span: int, gram: int) ->
 
 
 def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", span: int = 200,
-                gram: int = GRAM) -> DataFrame:
+                gram: int = GRAM, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte under a ``span``-byte string that also starts anywhere else.
 
     Strings are judged on the input, never cross documents, and may overlap
     their own copies.  Returns ``key``, n_bytes, n_removed, n_spans (maximal
     removed runs) and ``kept``, the remaining bytes.  A null text is empty;
     texts shorter than ``span`` stay whole; repeated rows are copies of each
-    other; other columns of ``docs`` are ignored.
+    other.  Of the other columns of ``docs``, those in ``carry`` come along in a
+    struct named ``carried``.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,10 +145,13 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", span:
                 spans.append(len(start))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_k"), batch.column("_size"), pa.array(removed, pa.int64()),
-                 pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-                names=[key, "n_bytes", "n_removed", "n_spans", "kept"])
+                 pa.array(spans, pa.int64()), pa.array(kept, pa.binary()), batch.column("_c")],
+                names=["_k", "n_bytes", "n_removed", "n_spans", "kept", "carried"])
 
     found = repeated_runs(docs, key, text, span, gram)
-    return repeats.with_runs(docs, key, text, found, "left").mapInArrow(
-        cut, f"`{key}` {repeats.key_type(docs, key)}, n_bytes long, n_removed long, "
-             "n_spans long, kept binary")
+    joined = repeats.with_runs(docs, key, text, found, "left", carry)
+    result = joined.mapInArrow(cut, T.StructType([
+        joined.schema["_k"], *[T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")],
+        T.StructField("kept", T.BinaryType()), T.StructField("carried", joined.schema["_c"].dataType)]))
+    return result.select(F.col("_k").alias(key), "n_bytes", "n_removed", "n_spans", "kept",
+                         *(["carried"] if carry else []))
