@@ -256,7 +256,7 @@ def strategy_equity_curves(spark, data_dir):
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     path = table_path(spark, "backtests", "default_equity")
     from barflow.sources import store
-    return spark.read.parquet(store.commit(out, path, partition_by=("strategy",))).select(
+    return spark.read.parquet(store.commit(out, path, cluster_by=("strategy",))).select(
         "strategy", *SERIES, "seq", "ts", "cash", "open_lots", "position_value", "equity")
 
 
@@ -620,9 +620,9 @@ def _config_run(spark, data_dir) -> tuple[DataFrame, str, str]:
     configs = spark.read.parquet(_table(data_dir, "strategy_configs"))
     res = backtest.run_configs(current(spark, data_dir), configs, _rsi_base)
     lots_path = store.commit(res["lots"], table_path(spark, "backtests", "configs", "lots"),
-                             partition_by=("config_id",))
+                             cluster_by=("config_id",))
     equity_path = store.commit(res["equity"], table_path(spark, "backtests", "configs", "equity"),
-                               partition_by=("config_id",))
+                               cluster_by=("config_id",))
     summary = res["summary"].select("config_id", *SERIES, "entries", "exits", "refused",
                                     "open_lots", "final_cash", "final_equity")
     return summary, lots_path, equity_path

@@ -30,7 +30,9 @@ HEADER_COLUMNS = {
 # Cell text that means a missing value (compared case-insensitively).
 NULL_TOKENS = ("", "na", "nan", "null")
 DOUBLE_OUT = ("open", "high", "low", "close", "adj_close")
-TEXT_TIME = "yyyy-MM-dd HH:mm:ss"
+TEXT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Epoch seconds of the years 1 to 9999; others are no times.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 PARSED_COLS = ("file_name", "line_no", "symbol", "timeframe", "ts", "open", "high", "low",
                "close", "adj_close", "volume", "gmtoffset", "datetime")
 
@@ -89,12 +91,17 @@ def _bigint(text: Column) -> Column:
 
 
 def _text_time(text: Column) -> Column:
-    return F.try_to_timestamp(text, F.lit(TEXT_TIME)).cast("timestamp_ntz")
+    return F.when(text.rlike(TEXT_TIME), text.try_cast("timestamp_ntz"))
 
 
 def _epoch_or_text(text: Column) -> Column:
     digits = text.rlike(r"^[0-9]+$")
-    epoch = F.timestamp_seconds(text.try_cast("long")).cast("timestamp_ntz")
+    seconds = text.try_cast("long")
+    seconds = F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
+    # Counted from a time without a zone, so the session's zone plays no part.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        F.floor(seconds / 86_400).cast("int"), F.lit(0), F.lit(0),
+        (seconds % 86_400).cast("decimal(18,6)"))
     return F.when(digits, epoch).otherwise(_text_time(text))
 
 
@@ -103,7 +110,7 @@ def file_symbol(name: Column) -> Column:
 
 
 def file_timeframe(name: Column) -> Column:
-    return F.element_at(F.split(name, "_"), 2)
+    return F.try_element_at(F.split(name, "_"), F.lit(2))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted(out)
 
 
-def latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+def latest(spark: SparkSession, root: str) -> DataFrame | None:
     snaps = snapshots(spark, root)
     if not snaps:
         return None
@@ -55,16 +55,19 @@ def next_version(spark: SparkSession, root: str) -> int:
 
 
 def commit(df: DataFrame, root: str, version: int | None = None,
-           partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as a new snapshot of the table at ``root``; returns its path."""
+           cluster_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new snapshot of the table at ``root``; returns its path.
+
+    ``cluster_by`` sorts the files, so that a filter on those columns skips row
+    groups.  Every column stays in the files with its type, also in an empty table.
+    """
     spark = df.sparkSession
     if version is None:
         version = next_version(spark, root)
     path = f"{root.rstrip('/')}/version={version:012d}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if cluster_by:
+        df = df.sortWithinPartitions(*cluster_by)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -80,7 +83,7 @@ def upsert_current(spark: SparkSession, records: DataFrame, root: str,
     old = latest(spark, root)
     pool = new if old is None else old.select(*feed.CURRENT_COLS).unionByName(new)
     merged = feed.pick_current(pool).select(*feed.CURRENT_COLS)
-    return commit(cut_lineage(merged), root, version, partition_by=("timeframe",))
+    return commit(cut_lineage(merged), root, version, cluster_by=("timeframe",))
 
 
 def merge_feed(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
@@ -95,14 +98,14 @@ def ingest_feed(spark: SparkSession, records: DataFrame, history_root: str,
 
     Every record lands in exactly one of the two: the reason column decides.
     The history keeps every revision, one row per delivery group, and is
-    partitioned by timeframe.
+    sorted by timeframe.
     """
     marked = cut_lineage(feed.with_reason(feed.clean_prices(records)))
     history = feed.accepted_history(marked.filter(F.col("reason").isNull()).drop("reason"))
     quarantine = feed.quarantine_bad_bars(marked.filter(F.col("reason").isNotNull())
                                           .drop("reason"))
     commit(quarantine, quarantine_root)
-    path = commit(history, history_root, partition_by=("timeframe",))
+    path = commit(history, history_root, cluster_by=("timeframe",))
     return spark.read.parquet(path).select(
         "bar_id", "symbol", "timeframe", "ts", "open", "high", "low", "close", "volume",
         "trade_count", "revision", "source", "ingest_ts", "deliveries")

@@ -114,50 +114,61 @@ def prepared(series: pd.DataFrame, rule: str, w=14, short=5, long=21) -> pd.Data
     return s
 
 
+def exit_bar(closes, entry: int, stop: float, take: float):
+    """Index and reason of the first later close beyond a level, else (None, None)."""
+    for at in range(entry + 1, len(closes)):
+        if closes[at] < stop:
+            return at, "stop_loss"
+        if closes[at] > take:
+            return at, "take_profit"
+    return None, None
+
+
+def wanted_entries(bars: pd.DataFrame, rule: str, threshold: float):
+    """For the rules without memory: on which bars the rule asks for a lot."""
+    if rule == "bullish_bar":
+        return (bars.close > bars.open).tolist()
+    return (bars.rsi < threshold).tolist()
+
+
 def backtest(bars: pd.DataFrame, rule: str, shares, initial, rate, stop, take, threshold=30.0):
-    """Sequential account over prepared bars; returns (lots, equity, refused)."""
-    cash = initial
-    open_lots: list[dict] = []
-    lots: list[dict] = []
-    equity = [initial]
-    refused = 0
-    armed = True
-    for i, row in enumerate(bars.to_dict("records")):
-        close = row["close"]
-        still = []
-        for lot in open_lots:
-            if lot["stop_loss"] > close or lot["take_profit"] < close:
-                cash += close * lot["shares"] * (1 - rate)
-                lot.update(exit_seq=row["seq"], exit_ts=row["ts"], exit_price=close,
-                           exit_reason="stop_loss" if lot["stop_loss"] > close else "take_profit")
-            else:
-                still.append(lot)
-        open_lots = still
-        cost = close * shares * (1 + rate)
-        if rule == "sma_cross":
-            if i == 0:
-                armed = row["regime"] != 1
-                signal = False
-            else:
-                signal = False
-                if cash > cost:
-                    if row["regime"] == 1 and armed:
-                        signal, armed = True, False
-                    elif row["regime"] == -1:
-                        armed = True
-                elif row["regime"] == 1 and armed:
-                    refused += 1
-        else:
-            wants = (close > row["open"]) if rule == "bullish_bar" else (row["rsi"] < threshold)
-            signal = bool(wants) and cash > cost
-            if wants and not signal:
-                refused += 1
-        if signal:
-            lot = dict(entry_seq=row["seq"], entry_ts=row["ts"], entry_price=close, shares=shares,
-                       stop_loss=close * stop, take_profit=close * take, exit_seq=None,
-                       exit_ts=None, exit_price=None, exit_reason=None)
-            cash -= cost
-            open_lots.append(lot)
-            lots.append(lot)
-        equity.append(cash + sum(l["shares"] for l in open_lots) * close)
+    """One account over prepared bars; returns (lots, equity, refused).
+
+    A lot's exit depends on prices alone, so it is looked up the moment the lot
+    is bought and booked as income of its exit bar.  What remains is a ledger:
+    income first, then at most one purchase that the cash must exceed.
+    """
+    closes, times, seqs = bars.close.tolist(), bars.ts.tolist(), bars.seq.tolist()
+    crossing = rule == "sma_cross"
+    above = [r == 1 for r in bars.regime] if crossing else []
+    below = [r == -1 for r in bars.regime] if crossing else []
+    asks = [] if crossing else wanted_entries(bars, rule, threshold)
+    ready = crossing and len(closes) > 0 and not above[0]
+    income = [[] for _ in closes]
+    held = [0] * (len(closes) + 1)  # change in lots held, by bar
+    cash, lots, equity, refused, count = initial, [], [initial], 0, 0
+    for at, price in enumerate(closes):
+        for amount in income[at]:
+            cash += amount
+        price_of_lot = price * shares * (1 + rate)
+        ample = cash > price_of_lot
+        ask = (at > 0 and above[at] and ready) if crossing else asks[at]
+        if ask and ample:
+            out, why = exit_bar(closes, at, price * stop, price * take)
+            lots.append({
+                "entry_seq": seqs[at], "entry_ts": times[at], "entry_price": price, "shares": shares,
+                "stop_loss": price * stop, "take_profit": price * take,
+                "exit_seq": None if out is None else seqs[out],
+                "exit_ts": None if out is None else times[out],
+                "exit_price": None if out is None else closes[out], "exit_reason": why})
+            cash -= price_of_lot
+            held[at] += 1
+            if out is not None:
+                income[out].append(closes[out] * shares * (1 - rate))
+                held[out] -= 1
+        refused += bool(ask and not ample)
+        if crossing and at > 0 and ample:  # a short account's latch stays as it is
+            ready = (ready and not above[at]) or below[at]
+        count += held[at]
+        equity.append(cash + count * shares * price)
     return lots, equity, refused
