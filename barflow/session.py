@@ -50,7 +50,7 @@ def configure(spark: SparkSession, scratch: str | None = None) -> SparkSession:
     if not spark.sparkContext.getCheckpointDir():
         conf_dir = spark.conf.get("spark.checkpoint.dir", None)
         if not conf_dir:
-            if not spark.sparkContext.master.startswith("local["):
+            if spark.sparkContext.master.split("[")[0] != "local":
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             conf_dir = os.path.join(scratch or tempfile.mkdtemp(prefix="barflow-"), "checkpoints")
         spark.sparkContext.setCheckpointDir(conf_dir)
