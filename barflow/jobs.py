@@ -633,17 +633,15 @@ def config_performance(spark, data_dir):
 
     Runs the configuration backtests once, then reads their committed equity
     and lots tables: drawdowns come from the equity curve, returns from the lots
-    with each configuration's own commission rate (the configuration table is
-    broadcast only after its row count is checked).  Accounts without lots get
+    with each configuration's own commission rate.  Accounts without lots get
     zero counts and null return statistics.
     """
     from barflow.operators import ledger, performance
-    from barflow.plans.joins import small_side
     keys = list(backtest.CONFIG_KEYS)
     summary, lots_path, equity_path = _config_run(spark, data_dir)
     rates = spark.read.parquet(_table(data_dir, "strategy_configs")).select(
         "config_id", F.col("commission_rate").alias("_rate"))
-    lots = spark.read.parquet(lots_path).join(small_side(rates), "config_id")
+    lots = spark.read.parquet(lots_path).join(rates, "config_id")
     lots = ledger.commission_amounts(lots, F.col("_rate"))
     returns = performance.return_summary(performance.lot_returns(lots), keys)
     falls = performance.drawdowns(spark.read.parquet(equity_path), keys)

@@ -16,14 +16,15 @@ path-dependent, so a run has two paths:
    changes while cash is sufficient.  It visits only candidate and re-arm
    bars, never every bar.
 
-Parameters are columns on the bar rows (``_p_*``), so one run can hold many
-configurations, each its own account.
+Parameters are ``_p_*`` columns, either on the bar rows or on separate account
+rows, so one run can hold many configurations, each its own account.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import Any
 
 import pandas as pd
@@ -37,8 +38,7 @@ from barflow.operators import ledger
 from barflow.operators.indicators import with_cross_signal
 from barflow.plans import framing
 from barflow.plans.framing import BLK
-from barflow.plans.joins import small_side
-from barflow.session import cut_lineage
+from barflow.session import cut_lineage, written
 
 RULES = ("bullish_bar", "rsi_oversold", "sma_cross")
 PARAMS = ("_p_shares", "_p_cash", "_p_rate", "_p_stop", "_p_take", "_p_rsi_lo")
@@ -76,14 +76,14 @@ def signal_column(rule: str):
 
 
 def run(bars: DataFrame, rule: str, keys: Sequence[str] = SERIES,
-        checkpoint: bool = True, tree_bars: DataFrame | None = None,
-        tree_keys: Sequence[str] | None = None) -> dict[str, DataFrame]:
+        checkpoint: bool = True, accounts: DataFrame | None = None) -> dict[str, DataFrame]:
     """Backtest ``rule`` over prepared ``bars`` (with ``_p_*`` parameter columns).
 
-    ``tree_bars`` / ``tree_keys`` optionally give the bars once per shared bar
-    set (keyed by ``tree_keys``, columns carried by ``bars`` too) when many
-    accounts trade the same bars; exits are then searched in one block tree
-    per bar set instead of one per account.
+    With ``accounts``, many accounts trade the same bars: its rows carry ``_set``,
+    timeframe, the parameters and the account's own key, and meet the bars of that
+    ``_set`` and timeframe.  Signals and the exit search's block tree are then built
+    once per bar set; only candidate rows and the equity curve are copied per account.
+    Such ``bars`` should be a written table, as several steps read them.
 
     Returns ``lots`` (admitted lots with exits), ``equity`` (seed row plus one
     row per bar), ``candidates`` (every candidate with ``admitted``,
@@ -92,26 +92,27 @@ def run(bars: DataFrame, rule: str, keys: Sequence[str] = SERIES,
     if rule not in RULES:
         raise ValueError(f"unknown rule {rule!r}")
     keys = list(keys)
-    if checkpoint:
+    bar_keys = keys if accounts is None else ["_set", *SERIES]
+    if checkpoint and accounts is None:
         bars = cut_lineage(bars)
+
+    def per_account(rows: DataFrame) -> DataFrame:
+        return rows if accounts is None else rows.join(accounts, ["_set", "timeframe"])
+
     latch = rule == "sma_cross"
     if latch:
         marked = with_cross_signal(bars.withColumn(BLK, framing.block_of(F.col("seq"),
                                                                          framing.BLOCK_ROWS)),
-                                   keys).drop(BLK)
-        cand_rows = marked.filter((F.col("regime") == 1) & (F.col("seq") > 1))
+                                   bar_keys).drop(BLK)
+        cand_rows = per_account(marked.filter((F.col("regime") == 1) & (F.col("seq") > 1)))
     else:
-        marked = bars.withColumn("cross", signal_column(rule))
-        cand_rows = marked.filter(F.col("cross"))
-    extra = [k for k in (tree_keys or []) if k not in keys]
+        cand_rows = per_account(bars).withColumn("cross", signal_column(rule)).filter("cross")
+    extra = [k for k in bar_keys if k not in keys]
     cands = ledger.bracket_lots(cand_rows, F.col("_p_shares"), F.col("_p_stop"),
                                 F.col("_p_take"), keys=keys + extra + ["cross", *PARAMS])
     cands = cands.withColumn("_cost", entry_cost(F.col("entry_price"), F.col("shares"),
                                                  F.col("_p_rate")))
-    if tree_bars is not None:
-        cands = ledger.first_touch_exit(cands, tree_bars, list(tree_keys)).drop(*extra)
-    else:
-        cands = ledger.first_touch_exit(cands, bars, keys)
+    cands = ledger.first_touch_exit(cands, bars, bar_keys).drop(*extra)
     cands = ledger.commission_amounts(cands, F.col("_p_rate"))
     if checkpoint:
         cands = cut_lineage(cands)
@@ -123,7 +124,7 @@ def run(bars: DataFrame, rule: str, keys: Sequence[str] = SERIES,
     checks = unlimited.select(*keys, "_p_cash", F.col("entry_seq").alias("seq"),
                               F.lit(0.0).alias("cash_delta"), F.lit(0.0).alias("_need"))
     if latch:
-        rearm = marked.filter((F.col("regime") == -1) & (F.col("seq") > 1)).select(
+        rearm = per_account(marked.filter((F.col("regime") == -1) & (F.col("seq") > 1))).select(
             *keys, "_p_cash", "seq", F.lit(0.0).alias("cash_delta"),
             entry_cost(F.col("close"), F.col("_p_shares"), F.col("_p_rate")).alias("_need"))
         checks = checks.unionByName(rearm)
@@ -135,9 +136,9 @@ def run(bars: DataFrame, rule: str, keys: Sequence[str] = SERIES,
     short = (line.filter(F.col("_need").isNotNull() & (F.col("_cash") <= F.col("_need")))
              .select(*keys).distinct().withColumn("_short", F.lit(True)))
     if checkpoint:
-        # One row per short account: materialise it, then broadcast it if it is small,
-        # so a hot account's candidates are never shuffled onto one task to meet it.
-        short = small_side(cut_lineage(short))
+        # Once written, its size is known and Spark picks the join by it: a small table is
+        # broadcast, so a hot account's candidates are not shuffled to meet it.
+        short = written(short, "short-accounts")
     fast_cash = line.select(*keys, F.col("seq").alias("entry_seq"), "_cash")
 
     flagged = cands.join(short, keys, "left").withColumn(
@@ -156,8 +157,8 @@ def run(bars: DataFrame, rule: str, keys: Sequence[str] = SERIES,
                            F.lit(None).cast("int").alias("_regime"), "_cost",
                            "exit_seq", "proceeds", "_p_cash")
     if latch:
-        extra = (marked.join(short, keys, "left_semi")
-                 .filter((F.col("seq") == 1) | ((F.col("regime") == -1) & (F.col("seq") > 1)))
+        extra = (per_account(marked.filter((F.col("seq") == 1) | (F.col("regime") == -1)))
+                 .join(short, keys, "left_semi")
                  .select(*keys, "seq",
                          F.when(F.col("seq") == 1, F.lit(0)).otherwise(F.lit(2)).alias("_kind"),
                          F.col("regime").alias("_regime"),
@@ -179,11 +180,13 @@ def run(bars: DataFrame, rule: str, keys: Sequence[str] = SERIES,
     lots = lots_all.select(*keys, *LOT_OUT)
 
     flows = ledger.net_flows(lots_all, keys)
-    accounts = bars.groupBy(*keys).agg(F.first("_p_cash").alias("_p_cash"),
-                                       F.max_by("close", "seq").alias("_last_close"))
-    curve = ledger.account_curve(bars.select(*keys, "seq", "ts", "close", "_p_cash"),
+    cash = [F.first("_p_cash").alias("_p_cash")] if accounts is None else []
+    opened = per_account(bars.groupBy(*bar_keys).agg(
+        F.max_by("close", "seq").alias("_last_close"), *cash)).select(
+            *keys, "_p_cash", "_last_close")
+    curve = ledger.account_curve(per_account(bars).select(*keys, "seq", "ts", "close", "_p_cash"),
                                  flows, keys, "_p_cash")
-    curve = curve.unionByName(ledger.seed_rows(accounts, keys, "_p_cash",
+    curve = curve.unionByName(ledger.seed_rows(opened, keys, "_p_cash",
                                                bars.schema["ts"].dataType)
                               .withColumn("close", F.lit(None).cast("double"))
                               .withColumn("_p_cash", F.col("cash")))
@@ -198,7 +201,7 @@ def run(bars: DataFrame, rule: str, keys: Sequence[str] = SERIES,
                                                                    F.lit(0.0)))).alias("_net"),
         F.sum(F.when(F.col("admitted") & F.col("exit_seq").isNull(), F.col("shares")))
         .alias("_open_shares"))
-    summary = (accounts.join(totals, keys, "left").select(
+    summary = (opened.join(totals, keys, "left").select(
         *keys,
         F.coalesce("entries", F.lit(0)).cast("long").alias("entries"),
         F.coalesce("exits", F.lit(0)).cast("long").alias("exits"),
@@ -291,117 +294,90 @@ def walk_accounts(events: DataFrame, keys: Sequence[str], latch: bool) -> DataFr
 # ---------------------------------------------------------------- stored configurations
 
 CONFIG_KEYS = ("config_id", "symbol", "timeframe")
-# The configuration table is a small, fixed list; refuse to treat a large one as such.
-MAX_CONFIGS = 10_000
-
-
 # Settings a stored configuration may leave empty, filled with the rules' defaults.
 DEFAULT_SMA = (5, 21)
 DEFAULT_RSI_THRESHOLD = 30.0
 
 
-def normalise_config(c: dict) -> dict:
-    """Fill the optional settings of a configuration row that its rule needs."""
-    c = dict(c)
-    if c["strategy"] == "sma_cross":
-        c["sma_short"] = int(c["sma_short"]) if c.get("sma_short") is not None else DEFAULT_SMA[0]
-        c["sma_long"] = int(c["sma_long"]) if c.get("sma_long") is not None else DEFAULT_SMA[1]
-    if c["strategy"] == "rsi_oversold" and c.get("rsi_threshold") is None:
-        c["rsi_threshold"] = DEFAULT_RSI_THRESHOLD
-    return c
-
+def config_parameters(configs: DataFrame) -> DataFrame:
+    """Stored configurations as account parameters, with empty settings filled.
 
-def config_accounts(bars: DataFrame, configs_by_set: dict[int, list[dict]]) -> DataFrame:
-    """Bars of every account: one copy of a series' bars per matching configuration.
-
-    ``bars`` carry ``_set``, the indicator group whose prepared bars they are;
-    ``configs_by_set`` lists each group's rows of the configuration table.  A
-    null timeframe matches every series.  The configuration id is fanned out
-    with ``explode`` over the (bounded) list of matching configurations, and the
-    parameters come from a broadcast of that list, so no join on the series key
-    is needed.
+    ``_set`` names the indicator settings, which configurations share.
+    """
+    crossing = F.col("strategy") == "sma_cross"
+    short, long_ = (F.when(crossing, F.coalesce(F.col(c).cast("int"), F.lit(default)))
+                    for c, default in zip(("sma_short", "sma_long"), DEFAULT_SMA))
+    threshold = F.col("rsi_threshold").cast("double")
+    return configs.select(
+        F.col("config_id").cast("long").alias("config_id"), "strategy", "timeframe",
+        F.col("rsi_window").cast("int").alias("rsi_window"),
+        short.alias("sma_short"), long_.alias("sma_long"),
+        F.concat_ws("/", "strategy", "rsi_window", short, long_).alias("_set"),
+        F.col("shares").cast("long").alias("_p_shares"),
+        F.col("initial_cash").cast("double").alias("_p_cash"),
+        F.col("commission_rate").cast("double").alias("_p_rate"),
+        F.col("stop_loss").cast("double").alias("_p_stop"),
+        F.col("take_profit").cast("double").alias("_p_take"),
+        F.when(F.col("strategy") == "rsi_oversold",
+               F.coalesce(threshold, F.lit(DEFAULT_RSI_THRESHOLD)))
+        .otherwise(threshold).alias("_p_rsi_lo"))
+
+
+def config_accounts(configs: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row per configuration and timeframe it trades among the bar sets of ``bars``.
+
+    An empty timeframe in a configuration matches every timeframe.
     """
-    spark = bars.sparkSession
-    picks, params = [], []
-    for set_id, configs in configs_by_set.items():
-        for c in configs:
-            cond = F.col("_set") == set_id
-            if c["timeframe"] is not None:
-                cond = cond & (F.col("timeframe") == c["timeframe"])
-            picks.append(F.when(cond, F.lit(int(c["config_id"]))))
-            params.append((int(c["config_id"]), int(c["shares"]), float(c["initial_cash"]),
-                           float(c["commission_rate"]), float(c["stop_loss"]),
-                           float(c["take_profit"]),
-                           None if c["rsi_threshold"] is None else float(c["rsi_threshold"])))
-    table = spark.createDataFrame(
-        params, "config_id long, _p_shares long, _p_cash double, _p_rate double, "
-                "_p_stop double, _p_take double, _p_rsi_lo double")
-    return (bars.withColumn("config_id", F.explode(F.array_compact(F.array(*picks))))
-            .join(F.broadcast(table), "config_id"))
+    frames = bars.select("_set", F.col("timeframe").alias("_tf")).distinct()
+    return (configs.join(frames, "_set")
+            .filter(F.coalesce(F.col("timeframe"), F.col("_tf")) == F.col("_tf"))
+            .select("config_id", "_set", F.col("_tf").alias("timeframe"), *PARAMS))
 
 
 def run_configs(bars: DataFrame, configs: DataFrame, rsi_base) -> dict[str, DataFrame]:
     """Run every stored configuration on every matching series of current ``bars``.
 
     ``rsi_base(bars, rsi_window)`` returns RSI-prepared bars; it is built once
-    per RSI window and every crossover group derives its bars from it.
+    per RSI window and every crossover setting derives its bars from it.  Only the
+    distinct indicator settings reach the driver, never the configurations.
     Returns ``lots``, ``equity`` and ``summary`` keyed by (config_id, symbol,
     timeframe).
     """
     from barflow.operators.series import sma_from_prepared
-    n = configs.count()
-    if n > MAX_CONFIGS:
-        raise ValueError(f"{n} configurations; expected a small fixed table")
-    rows = [normalise_config(r.asDict()) for r in configs.collect()]
-    groups: dict[tuple, list[dict]] = {}
-    for r in rows:
-        if r["strategy"] not in RULES:
-            raise ValueError(f"unknown strategy {r['strategy']!r} in config {r['config_id']}")
-        key = (r["strategy"], int(r["rsi_window"]),
-               int(r["sma_short"]) if r["strategy"] == "sma_cross" else None,
-               int(r["sma_long"]) if r["strategy"] == "sma_cross" else None)
-        groups.setdefault(key, []).append(r)
-    bases: dict[int, DataFrame] = {}
-
-    def prepare(subset_tfs, rule, window, short, long_):
-        if window not in bases:
-            needed = {c["timeframe"] for c in rows if int(c["rsi_window"]) == window}
-            src = bars if None in needed else bars.filter(F.col("timeframe").isin(*needed))
-            bases[window] = cut_lineage(rsi_base(src, window))
-        base = bases[window]
-        if None not in subset_tfs:
-            base = base.filter(F.col("timeframe").isin(*subset_tfs))
-        return sma_from_prepared(base, SERIES, short, long_) if rule == "sma_cross" else base
-
-    out: dict[str, list[DataFrame]] = {"lots": [], "equity": [], "summary": []}
+    params = config_parameters(configs)
+    settings = (params.groupBy("strategy", "rsi_window", "sma_short", "sma_long", "_set")
+                .agg(F.collect_set("timeframe").alias("timeframes"),
+                     F.bool_or(F.col("timeframe").isNull()).alias("every"))
+                .orderBy("_set").collect())
+    unknown = {s["strategy"] for s in settings} - set(RULES)
+    if unknown:
+        raise ValueError(f"unknown strategies {sorted(map(str, unknown))}")
+
+    def traded(rows: DataFrame, by: list) -> DataFrame:
+        if any(s["every"] for s in by):
+            return rows
+        return rows.filter(F.col("timeframe").isin(*{t for s in by for t in s["timeframes"]}))
+
+    bases = {}
+    for window in {s["rsi_window"] for s in settings}:
+        by = [s for s in settings if s["rsi_window"] == window]
+        bases[window] = cut_lineage(rsi_base(traded(bars, by), window))
+
+    results = []
     for rule in RULES:
-        parts, by_set = [], {}
-        for set_id, ((strategy, window, short, long_), cfgs) in enumerate(
-                sorted(groups.items(), key=str)):
-            if strategy != rule:
+        parts = []
+        for s in settings:
+            if s["strategy"] != rule:
                 continue
-            tfs = {c["timeframe"] for c in cfgs}
-            prepared = prepare(tfs, rule, window, short, long_).select(
-                *SERIES, "seq", "ts", "open", "close", "rsi",
-                (F.col("regime") if short else F.lit(None).cast("int")).alias("regime"))
-            parts.append(prepared.withColumn("_set", F.lit(set_id)))
-            by_set[set_id] = cfgs
-        if not parts:
-            continue
-        shared = parts[0]
-        for p in parts[1:]:
-            shared = shared.unionByName(p)
-        # Each group's bars once, shared by its accounts and by the exit search.
-        shared = cut_lineage(shared)
-        res = run(config_accounts(shared, by_set), rule, keys=CONFIG_KEYS,
-                  tree_bars=shared.select("_set", *SERIES, "seq", "ts", "close"),
-                  tree_keys=("_set", *SERIES))
-        for k in out:
-            out[k].append(res[k])
-    merged = {}
-    for k, dfs in out.items():
-        acc = dfs[0]
-        for d in dfs[1:]:
-            acc = acc.unionByName(d)
-        merged[k] = acc
-    return merged
+            rows = traded(bases[s["rsi_window"]], [s])
+            if rule == "sma_cross":
+                rows = sma_from_prepared(rows, SERIES, s["sma_short"], s["sma_long"])
+            regime = F.col("regime") if rule == "sma_cross" else F.lit(None).cast("int")
+            parts.append(rows.select(F.lit(s["_set"]).alias("_set"), *SERIES, "seq", "ts", "open",
+                                     "close", "rsi", regime.alias("regime")))
+        if parts:
+            shared = cut_lineage(reduce(DataFrame.unionByName, parts))
+            accounts = written(config_accounts(params, shared), "config-accounts")
+            results.append(run(shared, rule, keys=CONFIG_KEYS, accounts=accounts))
+    return {k: reduce(DataFrame.unionByName, [r[k] for r in results])
+            for k in ("lots", "equity", "summary")}

@@ -4,6 +4,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from barflow import jobs
 from barflow.plans import backtest
@@ -60,13 +61,15 @@ def test_stored_configs_match_bar_by_bar_model(spark, tables):
     n = 0
     for c in cfg.to_dict("records"):
         c = {k: (None if not isinstance(v, str) and pd.isna(v) else v) for k, v in c.items()}
-        c = backtest.normalise_config(c)
+        if c["strategy"] == "rsi_oversold" and c["rsi_threshold"] is None:
+            c["rsi_threshold"] = 30.0
         tf_cfg = c["timeframe"] if isinstance(c["timeframe"], str) else None
         for (s, tf), g in cur_pd.groupby(["symbol", "timeframe"]):
             if tf_cfg is not None and tf_cfg != tf:
                 continue
-            sm = (int(c["sma_short"]), int(c["sma_long"])) if c["strategy"] == "sma_cross" \
-                else (5, 21)
+            crossing = c["strategy"] == "sma_cross"
+            sm = [int(c[k]) if crossing and c[k] is not None else d
+                  for k, d in (("sma_short", 5), ("sma_long", 21))]
             pb = sq.prepared(g, c["strategy"], int(c["rsi_window"]), *sm)
             if len(pb) == 0:
                 continue
@@ -86,6 +89,34 @@ def test_stored_configs_match_bar_by_bar_model(spark, tables):
     assert n == len(got)
 
 
+def test_many_stored_configs(spark, data_root):
+    """Thousands of configurations share a few indicator settings; equal ones agree."""
+    data_dir = os.path.join(data_root, "sf0.001")
+    bars = feed.current_bars(spark.read.parquet(os.path.join(data_dir, "price_bars.parquet")))
+    sizes = bars.groupBy("symbol", "timeframe").count()
+    one = sizes.filter("count between 40 and 400").orderBy("count", "symbol", "timeframe").limit(1)
+    bars = bars.join(one.drop("count"), ["symbol", "timeframe"], "left_semi")
+    few = spark.createDataFrame(
+        [(1, "bullish_bar", 1, 1000.0, None, None, None),
+         (2, "rsi_oversold", 3, 1e6, 60.0, None, None),
+         (3, "sma_cross", 2, 1e6, None, 3, 8)],
+        "config_id long, strategy string, shares long, initial_cash double, "
+        "rsi_threshold double, sma_short int, sma_long int").selectExpr(
+            "*", "0.001D commission_rate", "0.95D stop_loss", "1.05D take_profit",
+            "14 rsi_window", "cast(null as string) timeframe")
+    copies = 3_400
+    many = few.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).withColumn(
+        "config_id", F.col("copy") * 10 + F.col("config_id")).drop("copy")
+    want = backtest.run_configs(bars, few, jobs._rsi_base)["summary"].toPandas()
+    got = backtest.run_configs(bars, many, jobs._rsi_base)["summary"].toPandas()
+    assert len(want) == 3 and want.entries.gt(0).all()
+    assert len(got) == 3 * copies and got.config_id.is_unique
+    got["config_id"] %= 10
+    figures = list(want.columns)
+    assert sorted(got.round(6)[figures].drop_duplicates().itertuples(index=False)) == \
+        sorted(want.round(6)[figures].itertuples(index=False))
+
+
 def test_affordable_lots_admits_while_cash_lasts(spark, tables):
     data_dir, _, _ = tables
     out = jobs.affordable_lots(spark, data_dir).toPandas()
