@@ -23,16 +23,25 @@ TABLE_ENTRIES = 20_000
 TABLE_CHARS = 24
 # Distinct pre-tokens that a sketch tracks.
 SKETCH_ITEMS = 50_000
+# Tasks that merge sketches before the last one does: it reads at most this many.
+SKETCH_MERGES = 256
 
 
 def frequent_pieces(docs: DataFrame, text: str = "text", entries: int = TABLE_ENTRIES) -> list[str]:
-    """Up to ``entries`` of the most frequent short pre-tokens of all texts."""
-    pieces = (docs.select(F.explode(F.regexp_extract_all(text, F.lit(bpe.PRE_TOKEN_JAVA), F.lit(0)))
-                          .alias("piece"))
+    """Up to ``entries`` of the most frequent short pre-tokens of all texts.
+
+    Sketches merge in two steps, so that no task receives one from every other.
+    """
+    tracked = max(SKETCH_ITEMS, entries)
+    pieces = (docs.select((F.spark_partition_id() % SKETCH_MERGES).alias("_lot"), F.explode(
+                  F.regexp_extract_all(text, F.lit(bpe.PRE_TOKEN_JAVA), F.lit(0))).alias("piece"))
               .filter(F.length("piece") <= TABLE_CHARS))
-    top = pieces.agg(F.expr(f"approx_top_k(piece, {entries}, {max(SKETCH_ITEMS, entries)})")
-                     .alias("top")).first()["top"]
-    return [item["item"] for item in top or []]
+    merged = (pieces.groupBy("_lot")
+              .agg(F.expr(f"approx_top_k_accumulate(piece, {tracked})").alias("_sketch"))
+              # A constant group, because sketches of no rows at all can't be combined.
+              .groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch")))
+    top = merged.select(F.expr(f"approx_top_k_estimate(_sketch, {entries})").alias("top")).first()
+    return [item["item"] for item in top["top"]] if top else []
 
 
 def count_tokens(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text",

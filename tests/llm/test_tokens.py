@@ -33,6 +33,11 @@ def test_counts(docs, tokenizer):
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
+def test_frequent_pieces_come_from_all_partitions(docs):
+    assert token_counts.frequent_pieces(docs, entries=1) == [" word"]
+    assert {"Hello", "again", " key"} <= set(token_counts.frequent_pieces(docs))
+
+
 def test_packing(docs, tokenizer):
     got = packing.pack(docs, jobs.tokenizer(), 2, capacity=100).collect()
     want = []
