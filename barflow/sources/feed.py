@@ -39,7 +39,7 @@ def clean_prices(df: DataFrame) -> DataFrame:
     return df.withColumns({c: nan_to_null(c) for c in PRICE_COLS if c in df.columns})
 
 
-def invalid_reason(df_cols=None) -> Column:
+def invalid_reason() -> Column:
     """First broken rule of a record, or null when valid.  Nulls alone never break a rule."""
     o, h, l, c = (F.col(x) for x in PRICE_COLS)
     non_positive = any_true([x <= 0 for x in (o, h, l, c)])

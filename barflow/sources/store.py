@@ -4,9 +4,13 @@ Without a transactional table format, a table here is a folder of committed
 snapshots.  ``commit`` writes a new snapshot folder named by a zero-padded
 version and a run id (never overwriting or deleting anything); Spark's
 ``_SUCCESS`` marker tells a committed snapshot from an interrupted one, and
-``latest`` reads the highest committed version.  An upsert reads the latest
-snapshot, merges new records into it by rank and commits the next version, so
-a rerun or a replayed batch commits the same rows again.
+``latest`` reads the highest committed version.
+
+Tables that are kept up to date grow by what changed.  An upsert of current
+bars commits only the versions that outrank the stored ones, and readers take
+each bar's highest-ranked version; ``compact_current`` folds the snapshots into
+one.  Tables derived per series get new rows for the series that changed, and
+readers take each series from its last run.  Replayed batches change nothing.
 """
 
 from __future__ import annotations
@@ -16,9 +20,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow import SERIES
 from barflow.session import cut_lineage
 from barflow.sources import feed
 
+# Ends the name of a snapshot that holds a whole table of current bars.
+COMPACTED = "-whole"
+
 
 def _fs(spark: SparkSession, root: str):
     jvm = spark._jvm
@@ -55,41 +63,92 @@ def next_version(spark: SparkSession, root: str) -> int:
 
 
 def commit(df: DataFrame, root: str, version: int | None = None,
-           cluster_by: tuple[str, ...] = ()) -> str:
+           cluster_by: tuple[str, ...] = (), mark: str = "") -> str:
     """Write ``df`` as a new snapshot of the table at ``root``; returns its path.
 
     ``cluster_by`` sorts the files, so that a filter on those columns skips row
     groups.  Every column stays in the files with its type, also in an empty table.
+    ``mark`` ends the snapshot's name.
     """
     spark = df.sparkSession
     if version is None:
         version = next_version(spark, root)
-    path = f"{root.rstrip('/')}/version={version:012d}-{uuid.uuid4().hex[:12]}"
+    path = f"{root.rstrip('/')}/version={version:012d}-{uuid.uuid4().hex[:12]}{mark}"
     if cluster_by:
         df = df.sortWithinPartitions(*cluster_by)
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def upsert_current(spark: SparkSession, records: DataFrame, root: str,
-                   version: int | None = None) -> str:
+def current_parts(spark: SparkSession, root: str) -> list[str]:
+    """Snapshots that make up the current-bars table: the last compacted one and all since."""
+    paths = [path for _, path in snapshots(spark, root)]
+    whole = [i for i, path in enumerate(paths) if path.endswith(COMPACTED)]
+    return paths[whole[-1]:] if whole else paths
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current-bars table at ``root``, one row per bar; None before the first upsert."""
+    parts = current_parts(spark, root)
+    if not parts:
+        return None
+    stored = spark.read.parquet(*parts).select(*feed.CURRENT_COLS)
+    return stored if len(parts) == 1 else feed.pick_current(stored).select(*feed.CURRENT_COLS)
+
+
+def upsert_current(spark: SparkSession, records: DataFrame, root: str) -> str:
     """Merge valid ``records`` into the current-bars table at ``root``.
 
     The current version of a bar is its highest-ranked valid record, so the
     merge is associative and idempotent: batches may arrive in any order or
-    twice and the table converges to the same rows.
+    twice and the table converges to the same rows.  Only bars that are new or
+    outrank the stored version are written; stored files stay as they are.
     """
-    new = feed.valid_records(records).select(*feed.CURRENT_COLS)
-    old = latest(spark, root)
-    pool = new if old is None else old.select(*feed.CURRENT_COLS).unionByName(new)
-    merged = feed.pick_current(pool).select(*feed.CURRENT_COLS)
-    return commit(cut_lineage(merged), root, version, cluster_by=("timeframe",))
+    new = feed.pick_current(feed.valid_records(records).select(*feed.CURRENT_COLS))
+    parts = current_parts(spark, root)
+    if parts:
+        rank = F.struct("revision", "ingest_ts", "bar_id")
+        old = spark.read.parquet(*parts).select(*[F.col(c).alias(f"_{c}") for c in feed.BAR_KEY],
+                                                rank.alias("_stored"))
+        same_bar = [F.col(c) == F.col(f"_{c}") for c in feed.BAR_KEY]
+        new = (new.withColumn("_rank", rank)
+               .join(old, [*same_bar, F.col("_stored") >= F.col("_rank")], "left_anti"))
+    return commit(new.select(*feed.CURRENT_COLS), root, cluster_by=("timeframe", "ts"))
+
+
+def compact_current(spark: SparkSession, root: str) -> str:
+    """Fold the current-bars table into one snapshot, from which readers then start."""
+    return commit(read_current(spark, root), root, cluster_by=("timeframe", "ts"), mark=COMPACTED)
 
 
 def merge_feed(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
     """Upsert a batch of feed records and return the current-bars table."""
-    path = upsert_current(spark, records, root)
-    return spark.read.parquet(path).select(*feed.CURRENT_COLS)
+    upsert_current(spark, records, root)
+    return read_current(spark, root)
+
+
+def replace_series(rows: DataFrame, touched: DataFrame, root: str) -> None:
+    """Replace the rows of the ``touched`` series by ``rows``; only these are written.
+
+    The list of series is committed last and names the run, so rows of an
+    interrupted run are never read.
+    """
+    run = F.lit(uuid.uuid4().hex)
+    commit(rows.withColumn("_run", run), f"{root}/rows")
+    version = next_version(rows.sparkSession, f"{root}/series")
+    commit(touched.select(*SERIES, F.lit(version).alias("_version"), run.alias("_run")),
+           f"{root}/series", version)
+
+
+def read_series(spark: SparkSession, root: str) -> DataFrame | None:
+    """Each series' rows from the last run that replaced them; None before the first."""
+    runs = [path for _, path in snapshots(spark, f"{root}/series")]
+    if not runs:
+        return None
+    last = (spark.read.parquet(*runs).groupBy(*SERIES)
+            .agg(F.max_by("_run", "_version").alias("_run")))
+    rows = spark.read.parquet(*[path for _, path in snapshots(spark, f"{root}/rows")])
+    return rows.join(last, [*SERIES, "_run"], "left_semi").drop("_run")
 
 
 def ingest_feed(spark: SparkSession, records: DataFrame, history_root: str,

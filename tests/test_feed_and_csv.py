@@ -34,7 +34,7 @@ def test_upserts_converge_whatever_the_batches(spark, tmp_path):
     store.upsert_current(spark, spark.createDataFrame(records[4:], FEED), root)
     store.upsert_current(spark, spark.createDataFrame(records[:4], FEED), root)
     store.upsert_current(spark, spark.createDataFrame(records[2:6], FEED), root)
-    got = sorted(tuple(r) for r in store.latest(spark, root).select(*feed.CURRENT_COLS).collect())
+    got = sorted(tuple(r) for r in store.read_current(spark, root).collect())
     assert got == want
     reasons = {r.bar_id: r.reason for r in feed.quarantine_bad_bars(df).collect()}
     assert reasons == {6: "non_positive_price", 8: "high_below_low"}

@@ -23,6 +23,34 @@ def test_daily_bars_and_an_invalid_first_batch(spark):
     assert [(r.timeframe, r.close) for r in got] == [("1d", 2.5)]
 
 
+def test_a_correction_writes_one_bar(spark):
+    root = run_dir(spark, "corrected")
+    days = record(spark, 1, 2.0, 1).union(record(spark, 2, 2.0, 2)).union(record(spark, 3, 2.0, 3))
+    first = store.upsert_current(spark, days, root)
+    fix = record(spark, 9, 2.5, 2).withColumn("revision", F.lit(1))
+    sizes = [spark.read.parquet(store.upsert_current(spark, batch, root)).count()
+             for batch in (fix, fix, days)]
+    assert sizes == [1, 0, 0] and spark.read.parquet(first).count() == 3
+    want = [(1, 2.0), (2, 2.5), (3, 2.0)]
+    assert sorted((r.ts.day, r.close) for r in store.read_current(spark, root).collect()) == want
+    store.compact_current(spark, root)
+    assert len(store.current_parts(spark, root)) == 1
+    store.upsert_current(spark, record(spark, 4, 2.2, 4), root)
+    got = sorted((r.ts.day, r.close) for r in store.read_current(spark, root).collect())
+    assert got == [*want, (4, 2.2)]
+
+
+def test_replaced_series_leave_the_others(spark):
+    root = run_dir(spark, "derived")
+    rows = lambda *r: spark.createDataFrame(r, "symbol string, timeframe string, x int")
+    both = rows(("A", "1m", 1), ("A", "1m", 2), ("B", "1m", 3))
+    store.replace_series(both, both.select("symbol", "timeframe").distinct(), root)
+    store.replace_series(both.limit(0), rows(("A", "1m", 0)), root)
+    assert [tuple(r) for r in store.read_series(spark, root).collect()] == [("B", "1m", 3)]
+    store.replace_series(rows(("A", "1m", 7)), rows(("A", "1m", 0)), root)
+    assert sorted(r.x for r in store.read_series(spark, root).collect()) == [3, 7]
+
+
 def test_new_stream_checkpoint_adds_to_the_table(spark):
     from barflow.streaming.feed import run_feed_stream
     root, landing = run_dir(spark, "current"), run_dir(spark, "landing")
