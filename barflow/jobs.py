@@ -8,6 +8,8 @@ them under ``barflow.session.tables_root(spark)``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -504,6 +506,22 @@ def model_path(spark, family: str, timeframe: str, side: str, source: str = "")
     return table_path(spark, "models", source, f"{family}_{timeframe}_{side}")
 
 
+def publish_model(spark, model, root: str) -> str:
+    """Save to a new folder under ``root``; readers see it once it is complete."""
+    from barflow.sources import store
+    path = f"{root}/model-{uuid.uuid4().hex[:12]}"
+    model.write().save(path)
+    store.commit(spark.createDataFrame([(path,)], "path string"), f"{root}/published")
+    return path
+
+
+def published_model(spark, root: str) -> str | None:
+    """Where the last complete model under ``root`` lies, if there is one."""
+    from barflow.sources import store
+    published = store.latest(spark, f"{root}/published")
+    return None if published is None else published.first()["path"]
+
+
 def train_best(spark, bars: DataFrame, family: str = "svm", side: str = MODEL_SIDE,
                timeframe: str = MODEL_TIMEFRAME, seed: int = 42, n_trials: int | None = None,
                source: str = ""):
@@ -520,8 +538,7 @@ def train_best(spark, bars: DataFrame, family: str = "svm", side: str = MODEL_SI
     best = models.best_trial(spark.read.parquet(trials_path)).first()
     params = dict(best["params"])
     f1, model = models.fit_and_score(family, params, md.train, md.test, md.n_train)
-    path = model_path(spark, family, timeframe, side, source)
-    model.write().overwrite().save(path)
+    path = publish_model(spark, model, model_path(spark, family, timeframe, side, source))
     report = spark.createDataFrame(
         [(family, side, int(best["trial_id"]), params, md.n_train, md.n_test, float(f1))],
         "family string, side string, trial_id int, params map<string,string>, "
@@ -563,12 +580,10 @@ def score_saved_model(spark, data_dir, family: str = "svm", side: str = MODEL_SI
     """
     from pyspark.ml import PipelineModel
     from barflow.operators import features
-    from barflow.sources import store
-    path = model_path(spark, family, timeframe, side, source_key(data_dir))
-    fs, p = store._fs(spark, path)
+    path = published_model(spark, model_path(spark, family, timeframe, side, source_key(data_dir)))
     cur = current(spark, data_dir, timeframe)
-    if not fs.exists(p):
-        train_best(spark, cur, family, side, timeframe, source=source_key(data_dir))
+    if path is None:
+        *_, path = train_best(spark, cur, family, side, timeframe, source=source_key(data_dir))
     model = PipelineModel.load(path)
     ex = features.direction_dataset(cur.filter(F.col("timeframe") == timeframe), side,
                                     require_lead=False)
@@ -590,8 +605,8 @@ def direction_model_job(spark, data_dir, timeframe: str = MODEL_TIMEFRAME):
     best = models.best_trial(spark.read.parquet(trials_path)).first()
     params = dict(best["params"])
     f1, model = models.fit_and_score("svm", params, md.train, md.test, md.n_train)
-    model.write().overwrite().save(table_path(spark, "models", source_key(data_dir),
-                                              f"csv_svm_{timeframe}_short"))
+    publish_model(spark, model, table_path(spark, "models", source_key(data_dir),
+                                           f"csv_svm_{timeframe}_short"))
     return spark.createDataFrame(
         [("svm", MODEL_SIDE, int(best["trial_id"]), params, md.n_train, md.n_test, float(f1))],
         "family string, side string, trial_id int, params map<string,string>, "

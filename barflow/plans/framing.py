@@ -39,8 +39,9 @@ HALO = "_halo"
 
 
 def time_bucket(ts: Column, timeframe: Column, bars: int = BUCKET_BARS) -> Column:
-    """Bucket of ``bars`` bar lengths; unknown timeframes use a one-day bar."""
-    width = F.coalesce(timeframe_seconds(timeframe), F.lit(86400)) * F.lit(bars * 1_000_000)
+    """Bucket of ``bars`` bar lengths; unknown timeframes count as one minute,
+    so that long series of them are split too."""
+    width = F.coalesce(timeframe_seconds(timeframe), F.lit(60)) * F.lit(bars * 1_000_000)
     return F.floor(F.unix_micros(ts.cast("timestamp")) / width)
 
 
