@@ -16,7 +16,7 @@ so the result depends neither on row order nor on how the feed is batched.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow import SERIES
@@ -30,11 +30,6 @@ CURRENT_COLS = ("symbol", "timeframe", "ts", "open", "high", "low", "close", "vo
 REASONS = ("non_positive_price", "high_below_low", "outside_range")
 
 
-def read_price_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Read the feed and turn NaN prices into nulls."""
-    return clean_prices(spark.read.parquet(path))
-
-
 def clean_prices(df: DataFrame) -> DataFrame:
     return df.withColumns({c: nan_to_null(c) for c in PRICE_COLS if c in df.columns})
 
@@ -87,9 +82,8 @@ def accepted_history(feed: DataFrame) -> DataFrame:
 def pick_current(records: DataFrame, partitioned: bool = False) -> DataFrame:
     """Highest-ranked record per bar among ``records`` (already valid, NaN-free).
 
-    Records are hashed by (series, time bucket) once; the choice of the
-    current version and the numbering of ``seq`` both run inside that
-    partitioning, so the feed is shuffled a single time.
+    Records are hashed by (series, time bucket); the choice of the current
+    version and the numbering of ``seq`` both run inside that partitioning.
     """
     df = records
     if not partitioned:
@@ -117,7 +111,3 @@ def current_bars_from_table(current: DataFrame) -> DataFrame:
          .withColumn("_tb", time_bucket(F.col("ts"), F.col("timeframe")))
          .repartition(*SERIES, "_tb"))
     return number_rows(x, SERIES, order=("ts",), partitioned=True)
-
-
-def load_current_bars(spark: SparkSession, path: str) -> DataFrame:
-    return current_bars(spark.read.parquet(path))
