@@ -59,13 +59,18 @@ def products(rows: np.ndarray, query: np.ndarray, exact: bool) -> np.ndarray:
 
 def search(ids: np.ndarray, vectors: np.ndarray, pivot: np.ndarray, away: np.ndarray,
            pivots: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int):
-    """(query position, vector position, score) of each query's k best among sorted ``vectors``."""
+    """(query position, vector position, score) of each query's k best among ``vectors``.
+
+    Any order of the vectors gives the same rows; sorted by pivot and distance, most are skipped.
+    """
     first = np.flatnonzero(np.append(True, pivot[1:] != pivot[:-1]))
     first = np.unique(np.concatenate([first, np.arange(0, len(ids), ANNULUS)]))
     last = np.append(first[1:], len(ids))
     norms = np.maximum.reduceat((vectors * vectors).sum(axis=1), first)
+    # Rows of several index files may follow each other here, each file sorted by itself.
+    inner, outer = np.minimum.reduceat(away, first), np.maximum.reduceat(away, first)
     to_pivot = distances(queries, pivots)[:, pivot[first]]
-    gap = np.maximum(np.maximum(to_pivot - away[last - 1], away[first] - to_pivot), 0)
+    gap = np.maximum(np.maximum(to_pivot - outer, inner - to_pivot), 0)
     own = (queries * queries).sum(axis=1)
     # Slack covers rounding in the distances; it can only widen the search.
     bound = (own[:, None] + norms - gap ** 2) / 2

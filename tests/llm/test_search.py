@@ -26,6 +26,23 @@ def test_top_k_is_exact(spark, monkeypatch):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_top_k_where_index_files_meet(monkeypatch):
+    monkeypatch.setattr(topk, "ANNULUS", 16)
+    rng = np.random.default_rng(5)
+    vectors = np.floor(1024 * rng.normal(size=(1000, 2)))
+    pivots = np.zeros((1, 2))
+    away = topk.distances(vectors, pivots)[:, 0]
+    order = np.argsort(away)
+    # The farther file is read first, and an annulus spans the seam.
+    order = np.concatenate([order[500:], order[:500]])
+    vectors, away = vectors[order], away[order]
+    ids = np.arange(1000)
+    found = topk.search(ids, vectors, np.zeros(1000, np.int32), away, pivots, ids, vectors, 5)
+    for q, at, _ in found:
+        scores = vectors @ vectors[q]
+        assert at.tolist() == [j for j in np.lexsort((ids, -scores)) if j != q][:5]
+
+
 def test_archives_round_trip(spark):
     long = "é\r\n\r\nWARC/1.1\r\n" * 100
     rows = [(1, "http://b.example/x y", long), (2, "http://a.example/", long), (5, None, long),
