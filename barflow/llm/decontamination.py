@@ -9,6 +9,7 @@ question and its answer.  Documents are read once a shard and never shuffled.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,6 +32,9 @@ SHARD_CHARS = 200_000
 # A passage is a candidate from this share of the score that an item gives itself,
 # and a leak when this share of the word triples of question and answer is there.
 SCORE, OVERLAP, WIDTH = 0.6, 0.7, 3
+# One other word spoils up to WIDTH triples.  Parts of LONG words keep OVERLAP of theirs all the
+# same; shorter parts are compared by single words, of which one may differ from FEW words on.
+LONG, FEW = 12, 4
 # Punctuation that is no part of a word at its ends.
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…–—"
 # Spellings whose term a worker remembers.
@@ -42,10 +46,22 @@ def words(text: str | None) -> list[str]:
 
 
 def split_answers(items: DataFrame, text: str = "text") -> DataFrame:
-    """Items given as one text: the last sentence is the answer, what precedes it the question."""
-    cut = F.regexp_extract(text, r"(?s)^(.*[.!?])\s+(\S.*)$", 1)
-    return items.select("item_id", F.when(cut != "", cut).otherwise(F.col(text)).alias("question"),
-                        F.regexp_extract(text, r"(?s)^(.*[.!?])\s+(\S.*)$", 2).alias("answer"))
+    """Items given as one text: half of the words are the question, the rest the answer.
+
+    So neither part hangs on a word or two.  A text too short for that is all question.
+    """
+    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [words(value.as_py()) for value in batch.column(1)]
+            cut = [len(w) // 2 if len(w) >= 2 * FEW else len(w) for w in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([" ".join(w[:c]) for w, c in zip(found, cut)], pa.string()),
+                 pa.array([" ".join(w[c:]) for w, c in zip(found, cut)], pa.string())],
+                names=["item_id", "question", "answer"])
+
+    kind = items.schema["item_id"].dataType.simpleString()
+    return items.select("item_id", text).mapInArrow(
+        halve, f"item_id {kind}, question string, answer string")
 
 
 class Index(NamedTuple):
@@ -160,13 +176,28 @@ def retrieve(index: Index, terms: list[int], blocks: np.ndarray) -> dict[int, fl
     return found
 
 
+def together(part: list[str], around: list[str]) -> int:
+    """The most words of ``part`` that stand close together around, with room for one more word."""
+    left, here, most = Counter(part), 0, 0
+    for i, word in enumerate(around):
+        here += left[word] > 0
+        left[word] -= 1
+        if i > len(part):
+            gone = around[i - len(part) - 1]
+            left[gone] += 1
+            here -= left[gone] > 0
+        most = max(most, here)
+    return most
+
+
 def overlap(part: list[str], around: list[str]) -> float:
-    """The share of the part's word triples, or of the whole if it is shorter, found around."""
+    """The share of the part's word triples found around, or of its words if it is short."""
     if not part:
         return 1.0
-    width = min(WIDTH, len(part))
-    there = set(zip(*[around[i:] for i in range(width)]))
-    mine = list(zip(*[part[i:] for i in range(width)]))
+    if len(part) < LONG:
+        return together(part, around) / len(part)
+    there = set(zip(*[around[i:] for i in range(WIDTH)]))
+    mine = list(zip(*[part[i:] for i in range(WIDTH)]))
     return sum(m in there for m in mine) / len(mine)
 
 
@@ -202,11 +233,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id",
     """One row per document and benchmark item that the document holds.
 
     ``items`` has item_id, question and answer; an empty or null answer asks for
-    no overlap, an item without words is never found.  Returns ``key``, item_id,
-    score (the share of the score an item gives itself), question_overlap and
-    answer_overlap.  Case and punctuation don't count.  Null and empty texts
-    hold nothing; repeated rows and items each report their own; other columns
-    are ignored; an empty table on either side gives no rows.
+    no overlap, one of up to three words must be there whole, an item without
+    words is never found.  Returns ``key``, item_id, score (the share of the score
+    an item gives itself), question_overlap and answer_overlap.  Case and
+    punctuation don't count.  Null and empty texts hold nothing; repeated rows and
+    items each report their own; other columns are ignored; an empty table on
+    either side gives no rows.
     """
     spark = docs.sparkSession
     kinds = [docs.schema[key].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()]

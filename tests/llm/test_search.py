@@ -97,6 +97,24 @@ def test_leaks(spark):
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_with_one_other_word(spark):
+    # Invented items; each document repeats one of them with a word exchanged.
+    rng = random.Random(9)
+    filler = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    texts = [" ".join(filler(n)) + ". " + " ".join(filler(last)) + "."
+             for n, last in [(14, 1), (20, 3), (40, 4), (5, 3)]]
+    rows = []
+    for item, text in enumerate(texts):
+        for at in range(len(text.split())):
+            edited = text.split()
+            edited[at] = "other"
+            rows.append((item, " ".join(filler(50) + edited + filler(50))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    got = decontamination.find_leaks(docs, decontamination.split_answers(items)).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i, _ in rows]
+
+
 def test_quality_on_held_out_rows(spark):
     rng = random.Random(1)
     rows, labels = [], []
