@@ -1,6 +1,6 @@
 """Shared steps of the operators that cut repeated passages out of documents.
 
-A document is known by its key and ``_v``, a hash of its text, so repeated and
+A document is known by its key and ``_v``, a 64-bit hash of its text, so repeated and
 null keys stay apart.  A run of windows is one long, ``start << 24 | windows``,
 which sorts by start.
 """
@@ -30,7 +30,7 @@ def unpack_runs(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def identified(docs: DataFrame, key: str, text: str, *more: Column) -> DataFrame:
     """(_k, _v, _t): key, text hash and text of every document."""
-    return docs.select(F.col(key).alias("_k"), F.hash(text).alias("_v"),
+    return docs.select(F.col(key).alias("_k"), F.xxhash64(text).alias("_v"),
                        F.coalesce(F.col(text), F.lit("")).alias("_t"), *more)
 
 
@@ -54,7 +54,7 @@ def describe(docs: DataFrame, key: str, text: str,
                     names=["_anchor", "_content", "_k", "_v", "_run"])
 
     return identified(docs, key, text).mapInArrow(
-        find, f"_anchor int, _content long, _k {key_type(docs, key)}, _v int, _run long")
+        find, f"_anchor int, _content long, _k {key_type(docs, key)}, _v long, _run long")
 
 
 def with_runs(docs: DataFrame, key: str, text: str, runs: DataFrame, how: str,
@@ -110,7 +110,7 @@ def undecided_windows(docs: DataFrame, key: str, text: str, undecided: DataFrame
                     names=["_content", "_k", "_v", "_run"])
 
     return with_runs(docs, key, text, undecided, "inner").mapInArrow(
-        spread, f"_content long, _k {key_type(docs, key)}, _v int, _run long")
+        spread, f"_content long, _k {key_type(docs, key)}, _v long, _run long")
 
 
 def covered(runs: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:

@@ -67,7 +67,7 @@ def later_runs(docs: DataFrame, key: str, text: str, span: int, gram: int) -> Da
     kind = repeats.key_type(docs, key)
     runs = repeats.describe(docs, key, text, word_runs(span, gram))
     first = stored(runs.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER).mapInArrow(
-        compare_runs, f"_k {kind}, _v int, _run long, _later boolean, _todo boolean"), "word-runs")
+        compare_runs, f"_k {kind}, _v long, _run long, _later boolean, _todo boolean"), "word-runs")
 
     def hashes(data: bytes) -> np.ndarray:
         data = np.frombuffer(data, np.uint8)

@@ -103,7 +103,7 @@ def repeated_runs(docs: DataFrame, key: str, text: str, span: int, gram: int) ->
     runs = repeats.describe(docs, key, text, lambda data, bounds: rolling.all_runs(
         data, bounds, span, gram))
     first = stored(runs.repartitionByRange("_anchor", "_content", "_v", "_run").mapInArrow(
-        compare_runs, f"_k {kind}, _v int, _run long, _repeated boolean, _todo boolean"),
+        compare_runs, f"_k {kind}, _v long, _run long, _repeated boolean, _todo boolean"),
         "suffix-runs")
 
     def hashes(data: bytes) -> np.ndarray:
@@ -111,7 +111,7 @@ def repeated_runs(docs: DataFrame, key: str, text: str, span: int, gram: int) ->
 
     suffixes = repeats.undecided_windows(docs, key, text, first.filter("_todo"), hashes)
     second = stored(suffixes.repartitionByRange("_content", "_v", "_run").mapInArrow(
-        compare_suffixes, f"_content long, _k {kind}, _v int, _run long, _edge long"), "suffixes")
+        compare_suffixes, f"_content long, _k {kind}, _v long, _run long, _edge long"), "suffixes")
     # Two rows a bucket: a last suffix may equal the first one of the next bucket.
     along = Window.orderBy("_edge")
     edges = second.filter("_edge >= 0").withColumn("_equal", F.when(

@@ -91,6 +91,19 @@ def test_repeated_rows(spark):
     assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (1, 0), (2, 40)]
 
 
+@pytest.mark.parametrize("key", [1, None])
+def test_texts_under_one_key_stay_apart(spark, key):
+    # Invented texts; the two under one key have the same 32-bit Murmur3 hash.
+    passage, other = (" ".join(f"{c}{i}" for i in range(30)) for c in "pq")
+    docs = spark.createDataFrame([("s", -1, passage, 0), ("s", key, f"{passage} 8745", 0),
+                                  ("s", key, f"{other} 96203", 0)], SCHEMA)
+    got = suffix_dedup.cut_repeats(docs, span=40, gram=20).collect()
+    assert sorted(bytes(r.kept) for r in got) == [b"", b" 8745", f"{other} 96203".encode()]
+    got = substring_dedup.cut_later_repeats(docs, span=20).collect()
+    assert f"{other} 96203" in [r.kept for r in got]
+    assert sorted(r.n_removed for r in got) == [0, 0, 30]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert suffix_dedup.cut_repeats(docs).count() == 0
