@@ -48,6 +48,16 @@ def multikey_order(tokens: list[np.ndarray]) -> np.ndarray:
     return order
 
 
+def in_buckets(rows: DataFrame, *tokens: str) -> DataFrame:
+    """``rows`` range-partitioned by ``tokens``.
+
+    The further keys let splitters divide the copies of one text, those of repeated rows
+    by the partition they come from.
+    """
+    return (rows.withColumn("_from", F.spark_partition_id())
+            .repartitionByRange(*tokens, "_v", "_run", "_k", "_from").drop("_from"))
+
+
 def bucket(batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch | None:
     """All rows of a range partition; the sampled splitters bound their number."""
     table = pa.Table.from_batches(list(batches) or [pa.record_batch([])])
@@ -102,7 +112,7 @@ def repeated_runs(docs: DataFrame, key: str, text: str, span: int, gram: int) ->
     kind = repeats.key_type(docs, key)
     runs = repeats.describe(docs, key, text, lambda data, bounds: rolling.all_runs(
         data, bounds, span, gram))
-    first = stored(runs.repartitionByRange("_anchor", "_content", "_v", "_run").mapInArrow(
+    first = stored(in_buckets(runs, "_anchor", "_content").mapInArrow(
         compare_runs, f"_k {kind}, _v long, _run long, _repeated boolean, _todo boolean"),
         "suffix-runs")
 
@@ -110,7 +120,7 @@ def repeated_runs(docs: DataFrame, key: str, text: str, span: int, gram: int) ->
         return rolling.every_range(np.frombuffer(data, np.uint8), span)
 
     suffixes = repeats.undecided_windows(docs, key, text, first.filter("_todo"), hashes)
-    second = stored(suffixes.repartitionByRange("_content", "_v", "_run").mapInArrow(
+    second = stored(in_buckets(suffixes, "_content").mapInArrow(
         compare_suffixes, f"_content long, _k {kind}, _v long, _run long, _edge long"), "suffixes")
     # Two rows a bucket: a last suffix may equal the first one of the next bucket.
     along = Window.orderBy("_edge")

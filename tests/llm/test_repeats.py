@@ -2,6 +2,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from barflow.llm import repeats, rolling, substring_dedup, suffix_dedup
 
@@ -104,6 +105,24 @@ def test_texts_under_one_key_stay_apart(spark, key):
     assert sorted(r.n_removed for r in got) == [0, 0, 30]
 
 
+@pytest.mark.parametrize("key", ["id", "cast(null as long)"])
+def test_copies_of_one_text_fill_many_buckets(spark, key):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        docs = spark.range(0, 4000, 1, 16).selectExpr(f"{key} as doc_id", "repeat('copy ', 9) as text")
+        runs = repeats.describe(docs, "doc_id", "text", lambda data, bounds: rolling.all_runs(
+            data, bounds, 40, 20)).filter("_run >> 24 = 0")
+        sizes = [r["count"] for r in suffix_dedup.in_buckets(runs, "_anchor", "_content")
+                 .groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 4000 and max(sizes) < 1500
+        cut = suffix_dedup.cut_repeats(docs, span=40, gram=20)
+        assert cut.filter("n_removed = 45").count() == 4000
+    finally:
+        spark.conf.set(merging, before)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert suffix_dedup.cut_repeats(docs).count() == 0
