@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import (bpe, decontamination, packing, quality, simhash, substring_dedup,
-                         suffix_dedup, token_counts, topk, warc)
+from barflow.llm import (bpe, collocations, decontamination, disclosure, importance, packing,
+                         quality, simhash, substring_dedup, suffix_dedup, token_counts, topk, warc)
 
 # The tokenizer that counts and packs, in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -77,3 +77,31 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; a quarter of the ids is held out from learning."""
     return quality.score_documents(table(spark, data_dir, "documents"),
                                    table(spark, data_dir, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words bind most strongly."""
+    return collocations.collocations(table(spark, data_dir, "documents"), longest=4, least=30,
+                                     share=80, top=2000)
+
+
+def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, and the words that the corpus shows to disclose it."""
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    found = disclosure.private_spans(table(spark, data_dir, "documents"))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in disclosure.KINDS]
+    return found.select("doc_id", *counts,
+                        F.sha2(listed(of(*disclosure.KINDS)), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likeness of every document to the benchmark, and the ranks of a tenth drawn by it."""
+    return importance.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"),
+                               longest=1, buckets=10_000, seed=2024, min_words=20, percent=10)
