@@ -4,20 +4,22 @@ Texts are packed into chunks: per language, a sequence of word codes in order of
 local frequency, and the words they stand for.  Counting then climbs from words
 to pairs, from pairs to three words, and so on:
 
-* Every chunk's phrases and their counts are added up over all chunks; phrases
-  above the threshold go back to the chunks that hold them.
+* Every chunk's phrases and their counts are added up over all chunks.  Phrases
+  above the threshold get a number, which goes back to the chunks that hold them.
 * In a chunk, frequent phrases get new codes by frequency, and two that start
   one word apart make a phrase of one word more.  The square of possible pairs
   is split into tiles: crowded tiles are counted in a dense array that the pair
   addresses directly, all others as one sorted list of coordinates.
 
 A phrase can only be frequent if both of its parts are, so nothing is missed, and
-a chunk's size bounds all that a task holds.
+a chunk's size bounds all that a task holds.  Beyond single words, only numbers
+travel; texts are put together for frequent phrases alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +41,8 @@ TILE = 1 << 10
 CROWDED = TILE * TILE // 8
 # Factor that makes scores integers.
 SCALE = 2_000_000
-CHUNK_SCHEMA = "chunk long, lang string, codes binary, phrases array<string>, counts array<long>"
+WORD_CHUNKS = "chunk long, lang string, size int, codes binary, phrases array<string>, counts array<long>"
+PHRASE_CHUNKS = "chunk long, size int, codes binary, ids array<long>"
 
 
 class Codes(dict):
@@ -76,14 +79,16 @@ def by_frequency(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
     return new[codes], order
 
 
-def chunk_row(number: int, lang: str, codes: np.ndarray, counts: np.ndarray,
-              phrases: list[bytes]) -> pa.RecordBatch:
-    """One chunk; ``phrases`` and ``counts`` are those of code 1, 2, 3..."""
-    return pa.RecordBatch.from_arrays(
-        [pa.array([number]), pa.array([lang]), pa.array([codes.astype("<i4").tobytes()], pa.binary()),
-         pa.ListArray.from_arrays([0, len(phrases)], pa.array(phrases, pa.binary()).cast(pa.string())),
-         pa.ListArray.from_arrays([0, len(counts)], pa.array(counts, pa.int64()))],
-        names=["chunk", "lang", "codes", "phrases", "counts"])
+def squeezed(codes: np.ndarray) -> list[pa.Array]:
+    """The columns size and codes of a chunk."""
+    data = codes.astype("<i4").tobytes()
+    return [pa.array([len(data)], pa.int32()),
+            pa.array([pa.Codec("zstd", 1).compress(data, asbytes=True)], pa.binary())]
+
+
+def codes_of(batch: pa.RecordBatch, row: int) -> np.ndarray:
+    data = batch.column("codes")[row].as_buffer()
+    return np.frombuffer(pa.Codec("zstd").decompress(data, batch.column("size")[row].as_py()), "<i4")
 
 
 def word_chunks(docs: DataFrame, text: str, lang: str) -> DataFrame:
@@ -99,7 +104,12 @@ def word_chunks(docs: DataFrame, text: str, lang: str) -> DataFrame:
                 counts = np.bincount(codes, minlength=len(known))
                 codes, order = by_frequency(codes, counts)
                 words = list(known)
-                yield chunk_row(made, name, codes, counts[order], [words[i] for i in order])
+                words = pa.array([words[i] for i in order], pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([made]), pa.array([name]), *squeezed(codes),
+                     pa.ListArray.from_arrays([0, len(words)], words),
+                     pa.ListArray.from_arrays([0, len(words)], pa.array(counts[order], pa.int64()))],
+                    names=["chunk", "lang", "size", "codes", "phrases", "counts"])
                 made += 1
             open_.clear()
 
@@ -116,7 +126,7 @@ def word_chunks(docs: DataFrame, text: str, lang: str) -> DataFrame:
 
     rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("_t"),
                        F.coalesce(F.col(lang), F.lit("und")).alias("_l"))
-    return rows.mapInArrow(pack, CHUNK_SCHEMA).withColumn(
+    return rows.mapInArrow(pack, WORD_CHUNKS).withColumn(
         "chunk", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("chunk"))
 
 
@@ -148,63 +158,83 @@ def count_pairs(first: np.ndarray, second: np.ndarray, size: int) -> tuple[np.nd
     return *(np.concatenate(c) for c in zip(*found)), index
 
 
-def longer_phrases(codes: np.ndarray, known: np.ndarray, phrases: list[bytes]):
-    """Phrases made of two ``known`` ones a word apart: codes, counts and phrases.
+def pair_up(codes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Phrases of two that start a word apart, numbered by frequency from 1.
 
-    ``known`` are codes in order of frequency, ``phrases`` what they stand for.
+    Returns the code at each place (0: none), then first, second and count of each code.
     """
-    new = np.zeros(max(int(codes.max(initial=0)), int(known.max(initial=0))) + 1, np.int64)
-    new[known] = np.arange(1, len(known) + 1)
-    codes = new[codes]
     at = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0))
-    first, second, counts, index = count_pairs(codes[at], codes[at + 1], len(known) + 1)
+    first, second, counts, index = count_pairs(codes[at].astype(np.int64), codes[at + 1].astype(np.int64),
+                                               int(codes.max(initial=0)) + 1)
     out = np.zeros(len(codes), np.int32)
     out[at] = index + 1
     out, order = by_frequency(out, np.append(0, counts))
-    order -= 1
-    ends = [p[p.rfind(b" ") + 1:] for p in phrases]
-    made = [phrases[a] + b" " + ends[b] for a, b in zip((first[order] - 1).tolist(),
-                                                       (second[order] - 1).tolist())]
-    return out, counts[order], made
+    return out, first[order - 1], second[order - 1], counts[order - 1]
 
 
-def climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks of phrases that are one word longer; rows are chunk, lang, codes, known."""
+def local_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk's pairs of phrases: chunk, code, first, second, n."""
     for batch in batches:
         for i in range(batch.num_rows):
-            known = batch.column("known")[i].values
-            code = known.field("code").to_numpy()
-            order = np.argsort(code)
-            phrases = known.field("phrase").cast(pa.binary()).take(pa.array(order)).to_pylist()
-            codes = np.frombuffer(batch.column("codes")[i].as_buffer(), "<i4")
-            made = longer_phrases(codes, code[order], phrases)
-            if len(made[1]):
-                yield chunk_row(batch.column("chunk")[i].as_py(), batch.column("lang")[i].as_py(), *made)
+            _, first, second, counts = pair_up(codes_of(batch, i))
+            ids = batch.column("ids")[i].values.to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(counts), batch.column("chunk")[i].as_py())),
+                 pa.array(np.arange(1, len(counts) + 1, dtype=np.int32)),
+                 pa.array(ids[first - 1]), pa.array(ids[second - 1]), pa.array(counts)],
+                names=["chunk", "code", "first", "second", "n"])
+
+
+def keep_known(paired: bool):
+    """Chunks (of pairs, if ``paired``) with codes for ``known`` phrases alone, and their numbers."""
+    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                codes = codes_of(batch, i)
+                codes = pair_up(codes)[0] if paired else codes
+                known = batch.column("known")[i].values
+                code = known.field("code").to_numpy()
+                order = np.argsort(code)
+                new = np.zeros(int(codes.max()) + 1, np.int32)
+                new[code[order]] = np.arange(1, len(code) + 1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("chunk").slice(i, 1), *squeezed(new[codes]),
+                     pa.ListArray.from_arrays([0, len(code)], known.field("id").take(pa.array(order)))],
+                    names=["chunk", "size", "codes", "ids"])
+
+    return recode
+
+
+def spelled(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """(id, lang, phrase, f) of frequent ``pairs`` of the phrases ``parts``, which overlap."""
+    first = parts.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("_head"))
+    second = parts.select(F.col("id").alias("second"), F.substring_index("phrase", " ", -1).alias("_end"))
+    return pairs.join(first, "first").join(second, "second").select(
+        "id", "lang", F.concat_ws(" ", "_head", "_end").alias("phrase"), "f")
 
 
 def frequent_phrases(docs: DataFrame, text: str, lang: str, longest: int,
                      least: int) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, f, words) of all phrases found ``least`` times, and (lang, n), all words."""
     chunks = stored(word_chunks(docs, text, lang), "phrase-chunks")
-    sizes = chunks.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)
-                          .alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
-    levels = []
+    local = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("phrases", "counts")).alias("code", "_p")) \
+        .select("chunk", "lang", (F.col("code") + 1).alias("code"), F.col("_p.phrases").alias("phrase"),
+                F.col("_p.counts").alias("n"))
+    sizes = local.groupBy("lang").agg(F.sum("n").alias("n"))
+    key, levels = ["lang", "phrase"], []
     for words in range(1, longest + 1):
-        local = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("phrases", "counts")).alias(
-            "code", "_p")).select("chunk", "lang", (F.col("code") + 1).alias("code"),
-                                  F.col("_p.phrases").alias("phrase"), F.col("_p.counts").alias("n"))
-        counted = stored(local.groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
-                         .filter(F.col("f") >= least), "phrase-counts")
-        levels.append(counted.withColumn("words", F.lit(words)))
+        counted = stored(local.groupBy(*key).agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
+                         .withColumn("id", F.monotonically_increasing_id()), "phrase-counts")
+        levels.append(stored(spelled(counted, levels[-1]), "phrases") if levels else counted)
         if words < longest:
-            known = (local.drop("n").join(counted.select("lang", "phrase"), ["lang", "phrase"])
-                     .groupBy("chunk").agg(F.collect_list(F.struct("code", "phrase")).alias("known")))
-            chunks = stored(chunks.select("chunk", "lang", "codes").join(known, "chunk")
-                            .mapInArrow(climb, CHUNK_SCHEMA), "phrase-chunks")
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out, sizes
+            known = (local.select("chunk", "code", *key).join(counted.select(*key, "id"), key)
+                     .groupBy("chunk").agg(F.collect_list(F.struct("code", "id")).alias("known")))
+            chunks = stored(chunks.select("chunk", "size", "codes").join(known, "chunk")
+                            .mapInArrow(keep_known(words > 1), PHRASE_CHUNKS), "phrase-chunks")
+            local = chunks.mapInArrow(local_pairs, "chunk long, code int, first long, second long, n long")
+            key = ["first", "second"]
+    out = [level.select("lang", "phrase", "f", F.lit(i + 1).alias("words")) for i, level in enumerate(levels)]
+    return reduce(DataFrame.unionByName, out), sizes
 
 
 def exact(name: str):
