@@ -56,6 +56,12 @@ def ingest_bar_feed(spark, data_dir):
                              table_path(spark, "bar_history"), table_path(spark, "quarantine"))
 
 
+def resample_bars(spark, data_dir):
+    """One-minute, five-minute, hourly and daily bars from every series of shorter bars."""
+    from barflow.operators.resample import resample
+    return resample(current(spark, data_dir))
+
+
 # ---------------------------------------------------------------- indicators
 
 def rsi(spark, data_dir, window: int = 14):
@@ -238,6 +244,26 @@ def affordable_lots(spark, data_dir, initial: float = 20_000.0, rate: float = 0.
                         F.when(admitted, F.col("exit_price")).alias("exit_price"), "cash_after")
 
 
+def portfolio_backtest(spark, data_dir, initial: float | None = None):
+    """The RSI rule over the whole market, with one account per timeframe and quote currency.
+
+    Returns every signal bar with the account's decision, and writes the accounts' equity.
+    """
+    from barflow.plans import portfolio
+    from barflow.sources import store
+    settings = backtest.DEFAULTS["rsi_oversold"]
+    instruments = spark.read.parquet(_table(data_dir, "instruments"))
+    run = portfolio.backtest(
+        series.rsi_prepared(current(spark, data_dir)), portfolio.symbol_currencies(instruments),
+        F.col("rsi") < settings["rsi_threshold"], initial or settings["initial_cash"], settings["shares"],
+        settings["commission_rate"], settings["stop_loss"], settings["take_profit"])
+    store.commit(run["equity"], table_path(spark, "backtests", "portfolio", "equity"))
+    exits = [F.when(F.col("admitted"), F.col(c)).alias(c)
+             for c in ("exit_seq", "exit_ts", "exit_price", "exit_reason")]
+    return run["candidates"].select("currency", *SERIES, "entry_seq", "entry_ts", "entry_price",
+                                    "admitted", *exits, "cash_after")
+
+
 # ---------------------------------------------------------------- strategy reports
 
 def _default_runs(spark, bars: DataFrame) -> dict[str, dict[str, DataFrame]]:
