@@ -651,22 +651,26 @@ def backtest_configs(spark, data_dir):
     Writes the lots and equity tables partitioned by config_id; each run commits a
     complete new snapshot, so a rerun replaces earlier output instead of adding to it.
     """
-    summary, _, _ = _config_run(spark, data_dir)
-    return summary
+    return _config_run(spark, data_dir)[0]
 
 
-def _config_run(spark, data_dir) -> tuple[DataFrame, str, str]:
-    """Run every stored configuration; commit lots and equity; return summary and paths."""
+def _config_run(spark, data_dir) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Run every stored configuration; return the summary, and lots and equity as written."""
     from barflow.sources import store
     configs = spark.read.parquet(_table(data_dir, "strategy_configs"))
     res = backtest.run_configs(current(spark, data_dir), configs, _rsi_base)
-    lots_path = store.commit(res["lots"], table_path(spark, "backtests", "configs", "lots"),
-                             cluster_by=("config_id",))
-    equity_path = store.commit(res["equity"], table_path(spark, "backtests", "configs", "equity"),
-                               cluster_by=("config_id",))
+    lots, equity = (store.commit_parted(res[name], table_path(spark, "backtests", "configs", name),
+                                        "config_id") for name in ("lots", "equity"))
     summary = res["summary"].select("config_id", *SERIES, "entries", "exits", "refused",
                                     "open_lots", "final_cash", "final_equity")
-    return summary, lots_path, equity_path
+    return summary, lots, equity
+
+
+def select_strategy_configs(spark, data_dir):
+    """For every series, the configuration that did best in training and its result afterwards."""
+    from barflow.plans import selection
+    return selection.select_configs(current(spark, data_dir),
+                                    spark.read.parquet(_table(data_dir, "strategy_configs")), _rsi_base)
 
 
 def config_performance(spark, data_dir):
@@ -679,13 +683,12 @@ def config_performance(spark, data_dir):
     """
     from barflow.operators import ledger, performance
     keys = list(backtest.CONFIG_KEYS)
-    summary, lots_path, equity_path = _config_run(spark, data_dir)
+    summary, lots, equity = _config_run(spark, data_dir)
     rates = spark.read.parquet(_table(data_dir, "strategy_configs")).select(
         "config_id", F.col("commission_rate").alias("_rate"))
-    lots = spark.read.parquet(lots_path).join(rates, "config_id")
-    lots = ledger.commission_amounts(lots, F.col("_rate"))
+    lots = ledger.commission_amounts(lots.join(rates, "config_id"), F.col("_rate"))
     returns = performance.return_summary(performance.lot_returns(lots), keys)
-    falls = performance.drawdowns(spark.read.parquet(equity_path), keys)
+    falls = performance.drawdowns(equity, keys)
     out = falls.join(returns, keys, "left")
     counts = ("closed_lots", "open_lots", "wins", "take_exits", "stop_exits")
     return out.select(

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow import SERIES
-from barflow.functions.columns import entry_cost
+from barflow.functions.columns import entry_cost, nan_to_null
 from barflow.operators import ledger
 from barflow.operators.indicators import with_cross_signal
 from barflow.plans import framing
@@ -300,14 +300,16 @@ DEFAULT_RSI_THRESHOLD = 30.0
 
 
 def config_parameters(configs: DataFrame) -> DataFrame:
-    """Stored configurations as account parameters, with empty settings filled.
+    """Stored configurations as account parameters, with empty (null or NaN) settings filled.
 
     ``_set`` names the indicator settings, which configurations share.
     """
     crossing = F.col("strategy") == "sma_cross"
-    short, long_ = (F.when(crossing, F.coalesce(F.col(c).cast("int"), F.lit(default)))
+    short, long_ = (F.when(crossing, F.coalesce(nan_to_null(F.col(c).cast("double")).cast("int"),
+                                                F.lit(default)))
                     for c, default in zip(("sma_short", "sma_long"), DEFAULT_SMA))
-    threshold = F.col("rsi_threshold").cast("double")
+    # A NaN threshold would lie above every RSI.
+    threshold = nan_to_null(F.col("rsi_threshold").cast("double"))
     return configs.select(
         F.col("config_id").cast("long").alias("config_id"), "strategy", "timeframe",
         F.col("rsi_window").cast("int").alias("rsi_window"),
@@ -323,28 +325,26 @@ def config_parameters(configs: DataFrame) -> DataFrame:
         .otherwise(threshold).alias("_p_rsi_lo"))
 
 
-def config_accounts(configs: DataFrame, bars: DataFrame) -> DataFrame:
+def config_accounts(configs: DataFrame, bars: DataFrame, *more: str) -> DataFrame:
     """One row per configuration and timeframe it trades among the bar sets of ``bars``.
 
-    An empty timeframe in a configuration matches every timeframe.
+    An empty timeframe in a configuration matches every timeframe.  Columns ``more``
+    of ``configs`` come along.
     """
     frames = bars.select("_set", F.col("timeframe").alias("_tf")).distinct()
     return (configs.join(frames, "_set")
             .filter(F.coalesce(F.col("timeframe"), F.col("_tf")) == F.col("_tf"))
-            .select("config_id", "_set", F.col("_tf").alias("timeframe"), *PARAMS))
+            .select("config_id", *more, "_set", F.col("_tf").alias("timeframe"), *PARAMS))
 
 
-def run_configs(bars: DataFrame, configs: DataFrame, rsi_base) -> dict[str, DataFrame]:
-    """Run every stored configuration on every matching series of current ``bars``.
+def config_bars(bars: DataFrame, params: DataFrame, rsi_base) -> dict[str, DataFrame]:
+    """Each rule's prepared bars, for every indicator setting (``_set``) of its configurations.
 
     ``rsi_base(bars, rsi_window)`` returns RSI-prepared bars; it is built once
     per RSI window and every crossover setting derives its bars from it.  Only the
     distinct indicator settings reach the driver, never the configurations.
-    Returns ``lots``, ``equity`` and ``summary`` keyed by (config_id, symbol,
-    timeframe).
     """
     from barflow.operators.series import sma_from_prepared
-    params = config_parameters(configs)
     settings = (params.groupBy("strategy", "rsi_window", "sma_short", "sma_long", "_set")
                 .agg(F.collect_set("timeframe").alias("timeframes"),
                      F.bool_or(F.col("timeframe").isNull()).alias("every"))
@@ -363,7 +363,7 @@ def run_configs(bars: DataFrame, configs: DataFrame, rsi_base) -> dict[str, Data
         by = [s for s in settings if s["rsi_window"] == window]
         bases[window] = cut_lineage(rsi_base(traded(bars, by), window))
 
-    results = []
+    results = {}
     for rule in RULES:
         parts = []
         for s in settings:
@@ -376,8 +376,21 @@ def run_configs(bars: DataFrame, configs: DataFrame, rsi_base) -> dict[str, Data
             parts.append(rows.select(F.lit(s["_set"]).alias("_set"), *SERIES, "seq", "ts", "open",
                                      "close", "rsi", regime.alias("regime")))
         if parts:
-            shared = cut_lineage(reduce(DataFrame.unionByName, parts))
-            accounts = written(config_accounts(params, shared), "config-accounts")
-            results.append(run(shared, rule, keys=CONFIG_KEYS, accounts=accounts))
+            results[rule] = reduce(DataFrame.unionByName, parts)
+    return results
+
+
+def run_configs(bars: DataFrame, configs: DataFrame, rsi_base) -> dict[str, DataFrame]:
+    """Run every stored configuration on every matching series of current ``bars``.
+
+    Returns ``lots``, ``equity`` and ``summary`` keyed by (config_id, symbol,
+    timeframe); see ``config_bars`` for ``rsi_base``.
+    """
+    params = config_parameters(configs)
+    results = []
+    for rule, shared in config_bars(bars, params, rsi_base).items():
+        shared = cut_lineage(shared)
+        accounts = written(config_accounts(params, shared), "config-accounts")
+        results.append(run(shared, rule, keys=CONFIG_KEYS, accounts=accounts))
     return {k: reduce(DataFrame.unionByName, [r[k] for r in results])
             for k in ("lots", "equity", "summary")}

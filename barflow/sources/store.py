@@ -57,11 +57,28 @@ def latest(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(snaps[-1][1])
 
 
+def commit_parted(df: DataFrame, root: str, *by: str) -> DataFrame:
+    """Write ``df`` as a new snapshot with a folder for each value of ``by``; returns it as read back.
+
+    A filter on these columns reads only their folders.  Reading by the schema of
+    ``df`` keeps their types, also in an empty table.  Spark splits large values over
+    several files and writes small ones from one task.
+    """
+    path = next_path(df.sparkSession, root)
+    df.hint("rebalance", *by).write.partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def next_version(spark: SparkSession, root: str) -> int:
     snaps = snapshots(spark, root)
     return snaps[-1][0] + 1 if snaps else 0
 
 
+def next_path(spark: SparkSession, root: str, version: int | None = None, mark: str = "") -> str:
+    version = next_version(spark, root) if version is None else version
+    return f"{root.rstrip('/')}/version={version:012d}-{uuid.uuid4().hex[:12]}{mark}"
+
+
 def commit(df: DataFrame, root: str, version: int | None = None,
            cluster_by: tuple[str, ...] = (), mark: str = "") -> str:
     """Write ``df`` as a new snapshot of the table at ``root``; returns its path.
@@ -70,10 +87,7 @@ def commit(df: DataFrame, root: str, version: int | None = None,
     groups.  Every column stays in the files with its type, also in an empty table.
     ``mark`` ends the snapshot's name.
     """
-    spark = df.sparkSession
-    if version is None:
-        version = next_version(spark, root)
-    path = f"{root.rstrip('/')}/version={version:012d}-{uuid.uuid4().hex[:12]}{mark}"
+    path = next_path(df.sparkSession, root, version, mark)
     if cluster_by:
         df = df.sortWithinPartitions(*cluster_by)
     df.write.mode("errorifexists").parquet(path)
@@ -157,15 +171,14 @@ def ingest_feed(spark: SparkSession, records: DataFrame, history_root: str,
 
     Every record lands in exactly one of the two: the reason column decides.
     The history keeps every revision, one row per delivery group, and is
-    sorted by timeframe.
+    partitioned by timeframe.
     """
     marked = cut_lineage(feed.with_reason(feed.clean_prices(records)))
     history = feed.accepted_history(marked.filter(F.col("reason").isNull()).drop("reason"))
     quarantine = feed.quarantine_bad_bars(marked.filter(F.col("reason").isNotNull())
                                           .drop("reason"))
     commit(quarantine, quarantine_root)
-    path = commit(history, history_root, cluster_by=("timeframe",))
-    return spark.read.parquet(path).select(
+    return commit_parted(history, history_root, "timeframe").select(
         "bar_id", "symbol", "timeframe", "ts", "open", "high", "low", "close", "volume",
         "trade_count", "revision", "source", "ingest_ts", "deliveries")
 
