@@ -616,6 +616,27 @@ def score_saved_model(spark, data_dir, family: str = "svm", side: str = MODEL_SI
     return model.transform(ex).select(*SERIES, "ts", "prediction")
 
 
+def backtest_direction_model(spark, data_dir, timeframe: str = MODEL_TIMEFRAME, side: str = "long"):
+    """Train a model for every series on its past, then trade the period after it.
+
+    Writes the models, with each series' winning trial and its F1.  The account is that
+    of the RSI rule, buying where the model predicts a rise.
+    """
+    from barflow.plans import models, series_models
+    from barflow.session import written
+    from barflow.sources import store
+    examples, traded = series_models.periods(current(spark, data_dir, timeframe), side)
+    fitted = series_models.train(examples, models.sample_trials(spark, "svm"))
+    path = store.commit(fitted, table_path(spark, "models", source_key(data_dir), f"series_{timeframe}_{side}"))
+    rows = written(series_models.predict(traded, spark.read.parquet(path)), "predicted-rows")
+    first = rows.groupBy(*SERIES).agg(F.min("seq").alias("_first"))
+    bars = rows.join(first, list(SERIES)).withColumn("seq", F.col("seq") - F.col("_first") + 1).drop("_first")
+    settings = dict(backtest.DEFAULTS["rsi_oversold"], rsi_threshold=None)
+    run = backtest.run(backtest.with_params(bars, **settings), backtest.PREDICTED)
+    return run["equity"].filter("seq > 0").join(rows.select(*SERIES, "ts", "close", "prediction"), [*SERIES, "ts"]).select(
+        *SERIES, "ts", "close", "prediction", "cash", "open_lots", "equity")
+
+
 def direction_model_job(spark, data_dir, timeframe: str = MODEL_TIMEFRAME):
     """Five-minute CSV exports -> short-side dataset -> SVM search -> refit, report, save."""
     from barflow.sources import csv_export, store

@@ -41,6 +41,8 @@ from barflow.plans.framing import BLK
 from barflow.session import cut_lineage, written
 
 RULES = ("bullish_bar", "rsi_oversold", "sma_cross")
+# Buys where a model's ``prediction`` is 1; no stored configuration names it.
+PREDICTED = "predicted"
 PARAMS = ("_p_shares", "_p_cash", "_p_rate", "_p_stop", "_p_take", "_p_rsi_lo")
 DEFAULTS = {
     "bullish_bar": dict(shares=1, initial_cash=1_000_000.0, commission_rate=0.00125,
@@ -72,6 +74,8 @@ def signal_column(rule: str):
         return F.coalesce(F.col("close") > F.col("open"), F.lit(False))
     if rule == "rsi_oversold":
         return F.coalesce(F.col("rsi") < F.col("_p_rsi_lo"), F.lit(False))
+    if rule == PREDICTED:
+        return F.coalesce(F.col("prediction") == 1.0, F.lit(False))
     raise ValueError(rule)
 
 
@@ -89,7 +93,7 @@ def run(bars: DataFrame, rule: str, keys: Sequence[str] = SERIES,
     row per bar), ``candidates`` (every candidate with ``admitted``,
     ``refused`` and ``cash_after``) and ``summary`` (one row per account).
     """
-    if rule not in RULES:
+    if rule not in (*RULES, PREDICTED):
         raise ValueError(f"unknown rule {rule!r}")
     keys = list(keys)
     bar_keys = keys if accounts is None else ["_set", *SERIES]
