@@ -60,15 +60,15 @@ def fingerprint(text: bytes, width: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                 width: int = 3) -> DataFrame:
-    """``key`` and _f, the fingerprint as a signed long, of every row."""
+                 width: int = 3, *more: Column) -> DataFrame:
+    """``key``, _f, the fingerprint as a signed long, and columns ``more`` of every row."""
     @F.pandas_udf("long")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(np.array([fingerprint(t.encode(), width) for t in texts],
                                      dtype=np.uint64).view(np.int64))
 
-    return docs.select(key, of(F.coalesce(F.col(text), F.lit(""))).alias("_f"))
+    return docs.select(key, of(F.coalesce(F.col(text), F.lit(""))).alias("_f"), *more)
 
 
 def rotated(value: Column, by: int) -> Column:
@@ -222,6 +222,16 @@ def with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | Non
     yield None
 
 
+def groups(prints: DataFrame, key: str, max_bits: int) -> DataFrame:
+    """(_f, _root, component_id): each distinct fingerprint's group and the group's smallest key."""
+    distinct = prints.groupBy("_f").agg(F.min(key).alias("_least"))
+    joined = smallest_reachable(links(distinct.select("_f"), max_bits))
+    named = distinct.join(joined.withColumnRenamed("_node", "_f"), "_f", "left").select(
+        "_f", "_least", F.coalesce("_root", "_f").alias("_root"))
+    least = named.groupBy("_root").agg(F.min("_least").alias("component_id"))
+    return stored(named.join(least, "_root").select("_f", "_root", "component_id"), "simhash-groups")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 3,
                     max_bits: int = 3) -> DataFrame:
     """The near-duplicate group of every document.
@@ -233,13 +243,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     group has no other; other columns of ``docs`` are ignored.
     """
     prints = stored(fingerprints(docs, key, text, width), "fingerprints")
-    distinct = prints.groupBy("_f").agg(F.min(key).alias("_least"))
-    joined = smallest_reachable(links(distinct.select("_f"), max_bits))
-    named = distinct.join(joined.withColumnRenamed("_node", "_f"), "_f", "left").select(
-        "_f", "_least", F.coalesce("_root", "_f").alias("_root"))
-    groups = named.groupBy("_root").agg(F.min("_least").alias("component_id"))
-    of = stored(named.join(groups, "_root").select("_f", "component_id"), "simhash-groups")
-    return prints.join(of, "_f").select(
+    return prints.join(groups(prints, key, max_bits), "_f").select(
         key, F.lower(F.lpad(F.hex("_f"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -247,10 +251,14 @@ def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       max_bits: int = 3) -> DataFrame:
     """The rows of ``docs``, all columns, with one document of each near-duplicate group.
 
-    The smallest key stays, once.  A document without a key can't be named as
-    the one to keep or drop, so it stays.
+    The smallest key stays, once; a null key comes last.  Rows are told apart by key
+    and text, so different texts under one key, or without one, are judged on their own.
     """
-    groups = near_duplicates(docs, key, text, width, max_bits)
-    first = groups.filter(F.col(key) == F.col("component_id")).select(key).distinct()
-    return (docs.join(first, key, "left_semi").dropDuplicates([key])
-            .unionByName(docs.filter(F.col(key).isNull())))
+    version = F.xxhash64(text).alias("_v")
+    prints = stored(fingerprints(docs, key, text, width, version), "fingerprints")
+    place = F.struct(F.col(key).isNull().alias("_last"), F.col(key).alias("_first"), F.col("_v").alias("_text"))
+    first = (prints.join(groups(prints, key, max_bits), "_f").groupBy("_root")
+             .agg(F.min(place).alias("_place")).select("_place._first", "_place._text"))
+    rows = docs.select(F.struct("*").alias("_row"), F.col(key).alias("_k"), version)
+    return (rows.join(first, F.col("_k").eqNullSafe(F.col("_first")) & (F.col("_v") == F.col("_text")), "left_semi")
+            .dropDuplicates(["_k", "_v"]).select("_row.*"))

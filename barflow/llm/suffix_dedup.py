@@ -133,8 +133,18 @@ def repeated_runs(docs: DataFrame, key: str, text: str, span: int, gram: int) ->
             .unionByName(edges.filter("_equal").select(place)))
 
 
+def off_continuation(data: np.ndarray, at: np.ndarray, step: int) -> np.ndarray:
+    """Positions moved by ``step`` until no character of ``data`` (UTF-8) lies across them."""
+    at = at.copy()
+    for _ in range(3):
+        inside = at < len(data)
+        inside[inside] = data[at[inside]] & 0xC0 == 0x80
+        at[inside] += step
+    return at
+
+
 def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", span: int = 200,
-                gram: int = GRAM, carry: tuple[str, ...] = ()) -> DataFrame:
+                gram: int = GRAM, carry: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
     """Remove every byte under a ``span``-byte string that also starts anywhere else.
 
     Strings are judged on the input, never cross documents, and may overlap
@@ -142,13 +152,17 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", span:
     removed runs) and ``kept``, the remaining bytes.  A null text is empty;
     texts shorter than ``span`` stay whole; repeated rows are copies of each
     other.  Of the other columns of ``docs``, those in ``carry`` come along in a
-    struct named ``carried``.
+    struct named ``carried``.  With ``whole_characters``, a character that only partly
+    belongs to a repeated string stays, so that ``kept`` is valid text.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, spans = [], [], []
             for data, runs in repeats.unsqueezed(batch):
                 start, end = repeats.covered(runs, span)
+                if whole_characters:
+                    body = np.frombuffer(data, np.uint8)
+                    start, end = off_continuation(body, start, 1), off_continuation(body, end, -1)
                 kept.append(b"".join(data[a:b] for a, b in zip(
                     [0, *end.tolist()], [*start.tolist(), len(data)])))
                 removed.append(int((end - start).sum()))
