@@ -28,13 +28,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut strings of 200 bytes that occur more than once out of the texts.
 
-    Characters that a cut leaves half are dropped, n_chars follows the text, and a
-    null text becomes empty.
+    Cuts fall between characters, n_chars follows the text, and a null text becomes empty.
     """
-    cut = suffix_dedup.cut_repeats(docs, span=200, carry=("lang", "source", "n_chars"))
-    whole = F.col("kept").cast("string")
-    mended = F.replace(F.expr("make_valid_utf8(cast(kept as string))"), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("n_removed") == 0, whole).otherwise(mended)
+    cut = suffix_dedup.cut_repeats(docs, span=200, carry=("lang", "source", "n_chars"), whole_characters=True)
+    text = F.col("kept").cast("string")
     return cut.select("doc_id", text.alias("text"), "carried.lang", "carried.source",
                       F.when(F.col("n_removed") == 0, F.col("carried.n_chars"))
                       .otherwise(F.length(text).cast("long")).alias("n_chars"))
