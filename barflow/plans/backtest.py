@@ -9,12 +9,11 @@ path-dependent, so a run has two paths:
    for every account, whether cash after that bar's exits exceeded each
    candidate's cost.  For accounts where it always did, this ledger is the
    exact answer; this is the common case with realistic starting cash.
-2. *Short accounts.*  The others are walked bar by bar in ``seq`` order with
-   ``applyInPandas`` (iterator form, so a long account streams through one
-   task in Arrow batches).  The walk carries cash, a heap of the admitted
-   lots' scheduled exits and, for the crossover rule, the latch, which only
-   changes while cash is sufficient.  It visits only candidate and re-arm
-   bars, never every bar.
+2. *Short accounts.*  The candidates and re-arm bars of the others stream
+   through ``applyInPandas`` in ``seq`` order.  There, running sums decide whole
+   stretches of ample or short cash at once (``barflow.plans.cash``), so the steps
+   taken grow with the changes between the two.  For the crossover rule they carry
+   the latch, which only changes while cash is sufficient.
 
 Parameters are ``_p_*`` columns, either on the bar rows or on separate account
 rows, so one run can hold many configurations, each its own account.
@@ -22,7 +21,6 @@ rows, so one run can hold many configurations, each its own account.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import Any
@@ -37,6 +35,7 @@ from barflow.functions.columns import entry_cost, nan_to_null
 from barflow.operators import ledger
 from barflow.operators.indicators import with_cross_signal
 from barflow.plans import framing
+from barflow.plans.cash import NEVER, Cash
 from barflow.plans.framing import BLK
 from barflow.session import cut_lineage, written
 
@@ -224,73 +223,37 @@ WALK_OUT = T.StructType([
 
 
 def walk_accounts(events: DataFrame, keys: Sequence[str], latch: bool) -> DataFrame:
-    """Sequential cash walk of each account over its event rows, in ``seq`` order.
+    """Decisions of each account over its event rows, in ``seq`` order.
 
     Event kinds: 0 sets the latch from the first bar's regime, 1 is a
     candidate entry, 2 is a re-arming bar.  Rows are hashed by account and
     sorted by (account, seq) before the grouped map, which then receives each
-    account's rows in that order.
+    account's rows in that order and decides them in stretches.
     """
     keys = list(keys)
     schema = T.StructType([events.schema[k] for k in keys] + list(WALK_OUT.fields))
-    nkeys = len(keys)
+    events = events.withColumns({"exit_seq": F.coalesce("exit_seq", F.lit(NEVER)),
+                                 "proceeds": F.coalesce("proceeds", F.lit(0.0))})
 
     def walk(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cash = None
-        pending: list[tuple[int, float]] = []
-        armed = True
-        last_seq = -1
+        account = None
         for pdf in batches:
-            seqs = pdf["seq"].to_numpy()
-            kinds = pdf["_kind"].to_numpy()
-            regimes = pdf["_regime"].to_numpy()
-            costs = pdf["_cost"].to_numpy()
-            exits = pdf["exit_seq"].to_numpy()
-            proceeds = pdf["proceeds"].to_numpy()
-            if cash is None and len(pdf):
-                cash = float(pdf["_p_cash"].iloc[0])
-            out_seq, out_adm, out_ref, out_cash = [], [], [], []
-            for i in range(len(pdf)):
-                seq = int(seqs[i])
-                if seq < last_seq:
-                    raise RuntimeError("events out of order within an account")
-                last_seq = seq
-                while pending and pending[0][0] <= seq:
-                    cash += heapq.heappop(pending)[1]
-                kind = int(kinds[i])
-                if kind == 0:
-                    armed = not (regimes[i] == 1)
-                    continue
-                ok = cash > costs[i]
-                admitted = refused = False
-                if kind == 2:
-                    if ok:
-                        armed = True
-                    continue
+            if account is None:
+                account = Cash(float(pdf["_p_cash"].iloc[0]))
                 if latch:
-                    if armed and ok:
-                        admitted, armed = True, False
-                    elif armed:
-                        refused = True
-                elif ok:
-                    admitted = True
-                else:
-                    refused = True
-                if admitted:
-                    cash -= costs[i]
-                    if not pd.isna(exits[i]):
-                        heapq.heappush(pending, (int(exits[i]), float(proceeds[i])))
-                out_seq.append(seq)
-                out_adm.append(admitted)
-                out_ref.append(refused)
-                out_cash.append(cash)
-            if out_seq:
-                res = pd.DataFrame({"entry_seq": out_seq, "admitted": out_adm,
-                                    "refused": out_ref, "cash_after": out_cash})
-                for j in range(nkeys - 1, -1, -1):
-                    res.insert(0, keys[j], key[j])
-                yield res
+                    first = pdf.loc[pdf["_kind"] == 0, "_regime"]
+                    account.armed = not (first == 1).any()
+            pdf = pdf[pdf["_kind"] != 0]
+            rearms = pdf["_kind"].to_numpy() == 2
+            columns = [pdf[c].to_numpy() for c in ("seq", "_cost", "exit_seq", "proceeds")]
+            admitted, after, refused = account.decide(*columns, rearms if latch else None)
+            out = pd.DataFrame({"entry_seq": columns[0], "admitted": admitted, "refused": refused,
+                                "cash_after": after})[~rearms]
+            for j in range(nkeys - 1, -1, -1):
+                out.insert(0, keys[j], key[j])
+            yield out
 
+    nkeys = len(keys)
     return (events.repartition(*keys).sortWithinPartitions(*keys, "seq", "_kind")
             .groupBy(*keys).applyInPandas(walk, schema))
 

@@ -107,8 +107,8 @@ def walk(incomes: DataFrame, rest: DataFrame, account: str, at: str, exit_at: st
             buys = batch["_phase"].to_numpy() == 1
             when, income = batch["_when"].to_numpy(), batch["_income"].to_numpy()
             cash.expect(when[~buys], income[~buys])
-            admitted, after = cash.decide(when[buys], batch["_cost"].to_numpy()[buys],
-                                          batch["_exit"].to_numpy()[buys], income[buys])
+            admitted, after, _ = cash.decide(when[buys], batch["_cost"].to_numpy()[buys],
+                                             batch["_exit"].to_numpy()[buys], income[buys])
             yield pd.DataFrame({account: key[0], at: when[buys], tie: batch["_tie"].to_numpy()[buys],
                                 "admitted": admitted, "cash_after": after})
 
@@ -117,10 +117,15 @@ def walk(incomes: DataFrame, rest: DataFrame, account: str, at: str, exit_at: st
 
 
 class Cash:
-    """Cash of one account, and income it will have; candidates come in time order."""
+    """Cash of one account, and income it will have; candidates come in time order.
 
-    def __init__(self, cash: float = 0.0):
+    With a latch, a purchase disarms the account, and only a re-arming row arms it again.
+    While cash is short the latch stays as it is.
+    """
+
+    def __init__(self, cash: float = 0.0, armed: bool = True):
         self.cash = cash
+        self.armed = armed
         self.when = np.zeros(0, np.int64)
         self.income = np.zeros(0)
 
@@ -128,39 +133,52 @@ class Cash:
         self.when = np.concatenate([self.when, when.astype(np.int64)])
         self.income = np.concatenate([self.income, income])
 
-    def decide(self, when: np.ndarray, cost: np.ndarray, exit_at: np.ndarray,
-               proceeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each candidate is bought, and the cash after it."""
+    def decide(self, when: np.ndarray, cost: np.ndarray, exit_at: np.ndarray, proceeds: np.ndarray,
+               rearms: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each candidate is bought, the cash after it, and whether it was refused.
+
+        ``rearms`` marks the rows that re-arm a latch; they never buy.  Without it there
+        is no latch.
+        """
         n = len(when)
-        admitted, after = np.zeros(n, bool), np.zeros(n)
+        admitted, refused, after = np.zeros(n, bool), np.zeros(n, bool), np.zeros(n)
         # Income reaches the account before the first candidate that isn't earlier.
         due = np.searchsorted(when, self.when)
         income = np.bincount(due, self.income, n + 1)[:n] if n else np.zeros(0)
         self.when, self.income = self.when[due == n], self.income[due == n]
         due = np.searchsorted(when, exit_at)
-        at, buying, width = 0, True, STRETCH
+        at, ample, width = 0, True, STRETCH
         while at < n:
             end = min(n, at + width)
-            gain = income[at:end].copy()
-            if buying:
-                soon = np.flatnonzero(due[at:end] < end)
-                np.add.at(gain, due[at:end][soon] - at, proceeds[at:end][soon])
-                left = self.cash + np.cumsum(gain - cost[at:end])
-                change = np.flatnonzero(left <= 0)
+            rows = slice(at, end)
+            gain, price = income[rows].copy(), cost[rows]
+            if rearms is None:
+                asks = np.ones(end - at, bool)
+            elif ample:  # with ample cash, the row before says whether the latch is armed
+                asks = np.append(self.armed, rearms[at:end - 1]) & ~rearms[rows]
+            else:
+                asks = self.armed & ~rearms[rows]
+            if ample:
+                soon = np.flatnonzero(asks & (due[rows] < end))
+                np.add.at(gain, due[rows][soon] - at, proceeds[rows][soon])
+                paid = np.where(asks, price, 0.0)
+                left = self.cash + np.cumsum(gain - paid)
+                change = np.flatnonzero(np.where(asks, left <= 0, left <= price))
             else:
                 left = self.cash + np.cumsum(gain)
-                change = np.flatnonzero(left > cost[at:end])
+                change = np.flatnonzero(left > price)
             stop = at + (int(change[0]) if len(change) else end - at)
             if stop > at:
                 after[at:stop] = left[:stop - at]
                 self.cash = left[stop - at - 1]
-                if buying:
-                    admitted[at:stop] = True
-                    later = np.flatnonzero((due[at:stop] >= stop) & (due[at:stop] < n)) + at
+                (admitted if ample else refused)[at:stop] = asks[:stop - at]
+                if ample:
+                    later = np.flatnonzero(asks[:stop - at] & (due[at:stop] >= stop) & (due[at:stop] < n)) + at
                     np.add.at(income, due[later], proceeds[later])
+                    self.armed = rearms is None or bool(rearms[stop - 1])
             width = STRETCH if len(change) else width * 2
-            buying ^= bool(len(change))
+            ample ^= bool(len(change))
             at = stop
         bought = admitted & (due == n) & (exit_at < NEVER)
         self.expect(exit_at[bought], proceeds[bought])
-        return admitted, after
+        return admitted, after, refused

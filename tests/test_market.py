@@ -85,22 +85,29 @@ def test_market_shares_one_account(spark, data_root, folder, cash):
     assert mine.keys() == curve.keys() and np.allclose([mine[k] for k in curve], list(curve.values()))
 
 
-def test_decisions_equal_a_plain_walk():
+@pytest.mark.parametrize("latch", [False, True])
+def test_decisions_equal_a_plain_walk(latch):
     rng = np.random.default_rng(4)
-    for _ in range(500):
+    for _ in range(800):
         n = int(rng.integers(1, 200))
         when = np.sort(rng.integers(0, 60, n))
         cost, proceeds = rng.integers(1, 50, n).astype(float), rng.integers(1, 60, n).astype(float)
-        exit_at = when + rng.integers(1, 30, n)
+        exit_at, rearms = when + rng.integers(1, 30, n), rng.random(n) < 0.4
         start = cash = float(rng.integers(0, 300))
+        armed = first = bool(rng.integers(0, 2)) or not latch
         held, want = [], []
         for i in range(n):
             cash += sum(p for at, p in held if at <= when[i])
             held = [(at, p) for at, p in held if at > when[i]]
-            if bought := bool(cash > cost[i]):
+            ample = cash > cost[i]
+            asks = armed and not (latch and rearms[i])
+            if asks and ample:
                 cash -= cost[i]
                 held.append((exit_at[i], proceeds[i]))
-            want.append((bought, cash))
-        account, cut = Cash(start), int(rng.integers(0, n + 1))
-        parts = [account.decide(when[s], cost[s], exit_at[s], proceeds[s]) for s in (slice(cut), slice(cut, n))]
+            if latch and ample:
+                armed = bool(rearms[i])
+            want.append((asks and ample, cash, asks and not ample))
+        account, cut = Cash(start, first), int(rng.integers(0, n + 1))
+        parts = [account.decide(when[s], cost[s], exit_at[s], proceeds[s], rearms[s] if latch else None)
+                 for s in (slice(cut), slice(cut, n))]
         assert list(zip(*map(np.ndarray.tolist, map(np.concatenate, zip(*parts))))) == want
