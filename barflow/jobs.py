@@ -662,7 +662,7 @@ def direction_model_job(spark, data_dir, timeframe: str = MODEL_TIMEFRAME):
 
 # ---------------------------------------------------------------- stored configurations
 
-def _rsi_base(bars, rsi_window):
+def rsi_base(bars, rsi_window):
     return series.rsi_prepared(bars, rsi_window=rsi_window)
 
 
@@ -672,14 +672,14 @@ def backtest_configs(spark, data_dir):
     Writes the lots and equity tables partitioned by config_id; each run commits a
     complete new snapshot, so a rerun replaces earlier output instead of adding to it.
     """
-    return _config_run(spark, data_dir)[0]
+    return run_stored_configs(spark, data_dir)[0]
 
 
-def _config_run(spark, data_dir) -> tuple[DataFrame, DataFrame, DataFrame]:
+def run_stored_configs(spark, data_dir) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Run every stored configuration; return the summary, and lots and equity as written."""
     from barflow.sources import store
     configs = spark.read.parquet(_table(data_dir, "strategy_configs"))
-    res = backtest.run_configs(current(spark, data_dir), configs, _rsi_base)
+    res = backtest.run_configs(current(spark, data_dir), configs, rsi_base)
     lots, equity = (store.commit_parted(res[name], table_path(spark, "backtests", "configs", name),
                                         "config_id") for name in ("lots", "equity"))
     summary = res["summary"].select("config_id", *SERIES, "entries", "exits", "refused",
@@ -691,7 +691,7 @@ def select_strategy_configs(spark, data_dir):
     """For every series, the configuration that did best in training and its result afterwards."""
     from barflow.plans import selection
     return selection.select_configs(current(spark, data_dir),
-                                    spark.read.parquet(_table(data_dir, "strategy_configs")), _rsi_base)
+                                    spark.read.parquet(_table(data_dir, "strategy_configs")), rsi_base)
 
 
 def config_performance(spark, data_dir):
@@ -704,7 +704,7 @@ def config_performance(spark, data_dir):
     """
     from barflow.operators import ledger, performance
     keys = list(backtest.CONFIG_KEYS)
-    summary, lots, equity = _config_run(spark, data_dir)
+    summary, lots, equity = run_stored_configs(spark, data_dir)
     rates = spark.read.parquet(_table(data_dir, "strategy_configs")).select(
         "config_id", F.col("commission_rate").alias("_rate"))
     lots = ledger.commission_amounts(lots.join(rates, "config_id"), F.col("_rate"))

@@ -23,18 +23,25 @@ from barflow.functions.columns import EXACT_PRICE
 from barflow.plans import framing
 from barflow.plans.framing import BLK, HALO
 
+# State of a series between two rows, from which its RSI goes on.
+RESUME = ("rows_before", "last_close", "gain", "loss")
+
 
 def with_indicators(bars: DataFrame, keys: Sequence[str] = SERIES, *,
                     rsi_window: int | None = None, sma: Sequence[int] = (),
                     regime: tuple[int, int] | None = None, lags: Sequence[int] = (),
                     leads: Sequence[int] = (), block_rows: int | None = None,
-                    keep_block: bool = False) -> DataFrame:
+                    keep_block: bool = False, resumed: bool = False) -> DataFrame:
     """Add ``rsi``, ``sma_<n>``, ``regime``, ``lag_<k>`` and ``lead_<k>`` columns.
 
     ``bars`` needs ``keys``, ``seq`` and ``close``.  ``regime`` is the
     (short, long) pair whose means are compared exactly.  With
     ``keep_block`` the ``_blk`` column stays, and the result stays partitioned
     by (series, ``_blk``), for a following ``renumber`` or carry.
+
+    With ``resumed``, ``bars`` continue series whose earlier rows are not given.  The
+    columns RESUME hold, on every row, the number of those rows, the last one's close
+    and the smoothed gain and loss after it; they leave as the state after each row.
     """
     keys = list(keys)
     windows = set(sma) | (set(regime) if regime else set())
@@ -63,7 +70,10 @@ def with_indicators(bars: DataFrame, keys: Sequence[str] = SERIES, *,
         if regime and n in regime:
             cols[f"_xs_{n}"] = F.when(full, F.sum(close.cast(EXACT_PRICE)).over(fr))
     if rsi_window:
-        cols["_d"] = F.coalesce(close - F.lag(close, 1).over(w), F.lit(0.0))
+        before_it = F.lag(close, 1).over(w)
+        if resumed:
+            before_it = F.when(F.col("seq") == 1, F.col("last_close")).otherwise(before_it)
+        cols["_d"] = F.coalesce(close - before_it, F.lit(0.0))
     out = framed.withColumns(cols) if cols else framed
     if regime:
         short, long_ = regime
@@ -71,14 +81,15 @@ def with_indicators(bars: DataFrame, keys: Sequence[str] = SERIES, *,
         out = out.withColumn("regime", F.signum(diff).cast("int")).drop(
             *{f"_xs_{n}" for n in regime})
     if rsi_window:
-        out = _rsi_from_diff(out, keys, rsi_window, block_rows)
+        out = _rsi_from_diff(out, keys, rsi_window, block_rows, resumed)
     else:
         out = out.filter(~F.col(HALO))
     out = out.drop(HALO)
     return out if keep_block else out.drop(BLK)
 
 
-def _rsi_from_diff(framed: DataFrame, keys: list[str], window: int, block_rows: int) -> DataFrame:
+def _rsi_from_diff(framed: DataFrame, keys: list[str], window: int, block_rows: int,
+                   resumed: bool = False) -> DataFrame:
     r = (window - 1.0) / window
     j = framing.block_position(block_rows) + F.lit(1)
     core = ~F.col(HALO)
@@ -106,10 +117,18 @@ def _rsi_from_diff(framed: DataFrame, keys: list[str], window: int, block_rows:
     out = local.join(carry, [*keys, BLK], "left")
     s_gain = F.col("_lg") + scale_down * F.coalesce(F.col("_cg"), F.lit(0.0))
     s_loss = F.col("_ll") + scale_down * F.coalesce(F.col("_cl"), F.lit(0.0))
-    rsi = (F.when((F.col("seq") < window) | F.col("close").isNull(), F.lit(None).cast("double"))
+    place = F.col("seq")
+    if resumed:
+        fade = F.pow(F.lit(r), place)
+        s_gain, s_loss = s_gain + fade * F.col("gain"), s_loss + fade * F.col("loss")
+        place = place + F.col("rows_before")
+    rsi = (F.when((place < window) | F.col("close").isNull(), F.lit(None).cast("double"))
            .when(s_loss == 0, F.lit(100.0))
            .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + s_gain / s_loss)))
-    return out.withColumn("rsi", rsi).drop("_lg", "_ll", "_cg", "_cl")
+    out = out.withColumn("rsi", rsi)
+    if resumed:
+        out = out.withColumns({"rows_before": place, "last_close": F.col("close"), "gain": s_gain, "loss": s_loss})
+    return out.drop("_lg", "_ll", "_cg", "_cl")
 
 
 def with_cross_signal(df: DataFrame, keys: Sequence[str] = SERIES, out: str = "cross") -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow import SERIES
@@ -165,6 +165,31 @@ def read_series(spark: SparkSession, root: str) -> DataFrame | None:
     return rows.join(last, [*SERIES, "_run"], "left_semi").drop("_run")
 
 
+def replace_from(rows: DataFrame, starts: DataFrame, root: str) -> None:
+    """Replace each series of ``starts`` from its block ``_from`` on; earlier blocks stay as they are.
+
+    ``rows`` carry their block as ``_tb``.  As in ``replace_series``, the starts are
+    committed last and name the run.
+    """
+    run = F.lit(uuid.uuid4().hex)
+    commit(rows.withColumn("_run", run), f"{root}/rows")
+    version = next_version(rows.sparkSession, f"{root}/starts")
+    commit(starts.select(*SERIES, "_from", F.lit(version).alias("_version"), run.alias("_run")),
+           f"{root}/starts", version)
+
+
+def read_blocks(spark: SparkSession, root: str) -> DataFrame | None:
+    """Each block's rows from the last run that replaced it; None before the first."""
+    paths = [path for _, path in snapshots(spark, f"{root}/starts")]
+    if not paths:
+        return None
+    later = Window.partitionBy(*SERIES).orderBy("_version").rowsBetween(1, Window.unboundedFollowing)
+    runs = spark.read.parquet(*paths).withColumn("_until", F.min("_from").over(later)).drop("_version", "_from")
+    rows = spark.read.parquet(*[path for _, path in snapshots(spark, f"{root}/rows")])
+    return (rows.join(runs, [*SERIES, "_run"])
+            .filter(F.col("_until").isNull() | (F.col("_tb") < F.col("_until"))).drop("_run", "_until"))
+
+
 def ingest_feed(spark: SparkSession, records: DataFrame, history_root: str,
                 quarantine_root: str) -> DataFrame:
     """Split the feed into accepted history and quarantine, and write both.

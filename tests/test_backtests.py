@@ -107,8 +107,8 @@ def test_many_stored_configs(spark, data_root):
     copies = 3_400
     many = few.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).withColumn(
         "config_id", F.col("copy") * 10 + F.col("config_id")).drop("copy")
-    want = backtest.run_configs(bars, few, jobs._rsi_base)["summary"].toPandas()
-    got = backtest.run_configs(bars, many, jobs._rsi_base)["summary"].toPandas()
+    want = backtest.run_configs(bars, few, jobs.rsi_base)["summary"].toPandas()
+    got = backtest.run_configs(bars, many, jobs.rsi_base)["summary"].toPandas()
     assert len(want) == 3 and want.entries.gt(0).all()
     assert len(got) == 3 * copies and got.config_id.is_unique
     got["config_id"] %= 10

@@ -26,7 +26,7 @@ def test_a_nan_setting_is_empty(spark, data_root):
     bars = jobs.current(spark, os.path.join(data_root, "sf0.001"), "1m")
     configs = configurations(spark, ("rsi_oversold", 1e6, math.nan, None, None),
                              ("rsi_oversold", 1e6, None, None, None), ("rsi_oversold", 1e6, 30.0, None, None))
-    found = backtest.run_configs(bars, configs, jobs._rsi_base)["summary"].toPandas()
+    found = backtest.run_configs(bars, configs, jobs.rsi_base)["summary"].toPandas()
     found = [g.drop(columns="config_id").sort_values(["symbol", "timeframe"]).reset_index(drop=True)
              for _, g in found.groupby("config_id")]
     assert len(found) == 3 and found[0].equals(found[1]) and found[1].equals(found[2])
@@ -57,7 +57,7 @@ def test_choice_by_training_alone(spark, series):
                 ("sma_cross", 1e4, None, 3, 8), ("sma_cross", 1e4, None, 3, 8), ("bullish_bar", math.nan, None, None, None),
                 ("bullish_bar", 0.0, None, None, None)]
     configs = configurations(spark, *settings)
-    got = selection.select_configs(series, configs, jobs._rsi_base).toPandas().set_index("symbol")
+    got = selection.select_configs(series, configs, jobs.rsi_base).toPandas().set_index("symbol")
     want = {}
     bars = series.toPandas().sort_values(["symbol", "ts"])
     for symbol, rows in bars.groupby("symbol"):
@@ -86,7 +86,7 @@ def test_choice_by_training_alone(spark, series):
     starts = selection.test_starts(series)
     shaken = series.join(starts, ["symbol", "timeframe"]).withColumn("close", F.when(
         F.col("ts") >= F.col("_from"), F.col("close") * (1 + F.col("seq") % 7)).otherwise(F.col("close")))
-    again = selection.select_configs(shaken.drop("_from"), configs, jobs._rsi_base).toPandas().set_index("symbol")
+    again = selection.select_configs(shaken.drop("_from"), configs, jobs.rsi_base).toPandas().set_index("symbol")
     same = ["config_id", "candidates", "train_equity"]
     assert again[same].sort_index().equals(got[same].sort_index())
     assert not again.test_equity.sort_index().equals(got.test_equity.sort_index())
