@@ -6,6 +6,8 @@ to pairs, from pairs to three words, and so on:
 
 * Every chunk's phrases and their counts are added up over all chunks.  Phrases
   above the threshold get a number, which goes back to the chunks that hold them.
+  Pairs are dealt by hash to as many buckets as there are chunks, each a packed
+  list per chunk, so a bucket is about as large as a chunk.
 * In a chunk, frequent phrases get new codes by frequency, and two that start
   one word apart make a phrase of one word more.  The square of possible pairs
   is split into tiles: crowded tiles are counted in a dense array that the pair
@@ -91,6 +93,17 @@ def codes_of(batch: pa.RecordBatch, row: int) -> np.ndarray:
     return np.frombuffer(pa.Codec("zstd").decompress(data, batch.column("size")[row].as_py()), "<i4")
 
 
+def pack(*columns: np.ndarray) -> bytes:
+    """Whole numbers of several columns, small if they are small or alike: bytes of one rank together."""
+    data = np.concatenate(columns).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(data, asbytes=True)
+
+
+def unpack(data: bytes, columns: int) -> np.ndarray:
+    raw = pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"))
+    return np.frombuffer(raw, np.uint8).reshape(8, -1).T.copy().view("<i8").reshape(columns, -1)
+
+
 def word_chunks(docs: DataFrame, text: str, lang: str) -> DataFrame:
     """All texts as chunks of single words."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,34 +185,100 @@ def pair_up(codes: np.ndarray) -> tuple[np.ndarray, ...]:
     return out, first[order - 1], second[order - 1], counts[order - 1]
 
 
-def local_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each chunk's pairs of phrases: chunk, code, first, second, n."""
+def dealt(first: np.ndarray, second: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs in order of bucket, first and second phrase, and where each bucket begins."""
+    mixed = (first * 0x9E3779B97F4A7C1 + second) * 0x5851F42D4C957F2D
+    bucket = (mixed >> 33 & 0x7FFFFFFF) % buckets
+    order = np.lexsort((second, first, bucket))
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+
+def deal_pairs(buckets: int):
+    """Each chunk's pairs of phrases as (bucket, chunk, pairs), packed: first, second, count."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                _, first, second, counts = pair_up(codes_of(batch, i))
+                ids = batch.column("ids")[i].values.to_numpy()
+                first, second = ids[first - 1], ids[second - 1]
+                order, begin = dealt(first, second, buckets)
+                used = np.flatnonzero(np.diff(begin))
+                rows = [order[begin[b]:begin[b + 1]] for b in used]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used), pa.array(np.full(len(used), batch.column("chunk")[i].as_py())),
+                     pa.array([pack(first[r], second[r], counts[r]) for r in rows], pa.binary())],
+                    names=["bucket", "chunk", "pairs"])
+
+    return deal
+
+
+def add_up_bucket(least: int):
+    """A bucket's frequent pairs (chunk null), and which of each chunk's pairs they are."""
+    def add_up(bucket: pa.Table) -> pa.Table:
+        number = bucket.column("bucket")[0].as_py()
+        lists = [unpack(p.as_py(), 3) for p in bucket.column("pairs")]
+        first, second, counts = np.concatenate(lists, axis=1)
+        order = np.lexsort((second, first))
+        fresh = np.append(True, (np.diff(first[order]) != 0) | (np.diff(second[order]) != 0))
+        total = np.add.reduceat(counts[order], np.flatnonzero(fresh))
+        frequent = total >= least
+        ids = np.where(frequent, (number << 32) + np.cumsum(frequent), 0)
+        known = np.empty(len(order), np.int64)
+        known[order] = ids[np.cumsum(fresh) - 1]
+        head = order[fresh][frequent]
+        chunks, found = [None], [pack(ids[frequent], first[head], second[head], total[frequent])]
+        for chunk, part in zip(bucket.column("chunk").to_pylist(),
+                               np.split(known, np.cumsum([p.shape[1] for p in lists])[:-1])):
+            if part.any():
+                chunks.append(chunk)
+                found.append(pack(np.flatnonzero(part), part[part > 0]))
+        return pa.table([pa.array([number] * len(chunks), pa.int64()), pa.array(chunks, pa.int64()),
+                         pa.array(found, pa.binary())], names=["bucket", "chunk", "found"])
+
+    return add_up
+
+
+def frequent_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for i in range(batch.num_rows):
-            _, first, second, counts = pair_up(codes_of(batch, i))
-            ids = batch.column("ids")[i].values.to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(counts), batch.column("chunk")[i].as_py())),
-                 pa.array(np.arange(1, len(counts) + 1, dtype=np.int32)),
-                 pa.array(ids[first - 1]), pa.array(ids[second - 1]), pa.array(counts)],
-                names=["chunk", "code", "first", "second", "n"])
-
-
-def keep_known(paired: bool):
-    """Chunks (of pairs, if ``paired``) with codes for ``known`` phrases alone, and their numbers."""
+        for found in batch.column("found"):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in unpack(found.as_py(), 4)],
+                                             names=["id", "first", "second", "f"])
+
+
+def known_words(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's codes, and code and number of its frequent words."""
+    known = batch.column("known")[row].values
+    return codes_of(batch, row), known.field("code").to_numpy(), known.field("id").to_numpy()
+
+
+def known_pairs(buckets: int):
+    """The same for pairs; the chunk deals its pairs again to see which ones were meant."""
+    def known(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        codes, first, second, _ = pair_up(codes_of(batch, row))
+        ids = batch.column("ids")[row].values.to_numpy()
+        order, begin = dealt(ids[first - 1], ids[second - 1], buckets)
+        code, number = [], []
+        for part in batch.column("known")[row].as_py():
+            at, found = unpack(part["found"], 2)
+            code.append(order[begin[part["bucket"]] + at] + 1)
+            number.append(found)
+        return codes, np.concatenate(code), np.concatenate(number)
+
+    return known
+
+
+def keep_known(known):
+    """Chunks with codes for frequent phrases alone, in the same order, and their numbers."""
     def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                codes = codes_of(batch, i)
-                codes = pair_up(codes)[0] if paired else codes
-                known = batch.column("known")[i].values
-                code = known.field("code").to_numpy()
+                codes, code, number = known(batch, i)
                 order = np.argsort(code)
                 new = np.zeros(int(codes.max()) + 1, np.int32)
                 new[code[order]] = np.arange(1, len(code) + 1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("chunk").slice(i, 1), *squeezed(new[codes]),
-                     pa.ListArray.from_arrays([0, len(code)], known.field("id").take(pa.array(order)))],
+                     pa.ListArray.from_arrays([0, len(code)], pa.array(number[order]))],
                     names=["chunk", "size", "codes", "ids"])
 
     return recode
@@ -217,22 +296,29 @@ def frequent_phrases(docs: DataFrame, text: str, lang: str, longest: int,
                      least: int) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, f, words) of all phrases found ``least`` times, and (lang, n), all words."""
     chunks = stored(word_chunks(docs, text, lang), "phrase-chunks")
+    buckets = max(1, chunks.count())
     local = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("phrases", "counts")).alias("code", "_p")) \
         .select("chunk", "lang", (F.col("code") + 1).alias("code"), F.col("_p.phrases").alias("phrase"),
                 F.col("_p.counts").alias("n"))
     sizes = local.groupBy("lang").agg(F.sum("n").alias("n"))
-    key, levels = ["lang", "phrase"], []
-    for words in range(1, longest + 1):
-        counted = stored(local.groupBy(*key).agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
-                         .withColumn("id", F.monotonically_increasing_id()), "phrase-counts")
-        levels.append(stored(spelled(counted, levels[-1]), "phrases") if levels else counted)
-        if words < longest:
-            known = (local.select("chunk", "code", *key).join(counted.select(*key, "id"), key)
-                     .groupBy("chunk").agg(F.collect_list(F.struct("code", "id")).alias("known")))
-            chunks = stored(chunks.select("chunk", "size", "codes").join(known, "chunk")
-                            .mapInArrow(keep_known(words > 1), PHRASE_CHUNKS), "phrase-chunks")
-            local = chunks.mapInArrow(local_pairs, "chunk long, code int, first long, second long, n long")
-            key = ["first", "second"]
+    counted = stored(local.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
+                     .withColumn("id", F.monotonically_increasing_id()), "phrase-counts")
+    known = local.drop("n").join(counted.drop("f"), ["lang", "phrase"]).select(
+        "chunk", F.struct("code", "id").alias("_known"))
+    levels, read_known = [counted], known_words
+    while len(levels) < longest:
+        known = known.groupBy("chunk").agg(F.collect_list("_known").alias("known"))
+        columns = [c for c in ("chunk", "size", "codes", "ids") if c in chunks.columns]
+        chunks = stored(chunks.select(columns).join(known, "chunk")
+                        .mapInArrow(keep_known(read_known), PHRASE_CHUNKS), "phrase-chunks")
+        found = stored(chunks.mapInArrow(deal_pairs(buckets), "bucket long, chunk long, pairs binary")
+                       .groupBy("bucket").applyInArrow(add_up_bucket(least), "bucket long, chunk long, found binary"),
+                       "phrase-pairs")
+        pairs = found.filter("chunk is null").select("found").mapInArrow(
+            frequent_pairs, "id long, first long, second long, f long")
+        levels.append(stored(spelled(pairs, levels[-1]), "phrases"))
+        known = found.filter("chunk is not null").select("chunk", F.struct("bucket", "found").alias("_known"))
+        read_known = known_pairs(buckets)
     out = [level.select("lang", "phrase", "f", F.lit(i + 1).alias("words")) for i, level in enumerate(levels)]
     return reduce(DataFrame.unionByName, out), sizes
 
