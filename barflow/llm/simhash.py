@@ -254,11 +254,13 @@ def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
     The smallest key stays, once; a null key comes last.  Rows are told apart by key
     and text, so different texts under one key, or without one, are judged on their own.
     """
-    version = F.xxhash64(text).alias("_v")
-    prints = stored(fingerprints(docs, key, text, width, version), "fingerprints")
-    place = F.struct(F.col(key).isNull().alias("_last"), F.col(key).alias("_first"), F.col("_v").alias("_text"))
+    # Plain columns that are never null: the join and the last step then share one shuffle.
+    place = {"_none": F.col(key).isNull(), "_id": F.coalesce(F.col(key).cast("string"), F.lit("")),
+             "_v": F.xxhash64(text)}
+    named = [value.alias(name) for name, value in place.items()]
+    prints = stored(fingerprints(docs, key, text, width, *named), "fingerprints")
     first = (prints.join(groups(prints, key, max_bits), "_f").groupBy("_root")
-             .agg(F.min(place).alias("_place")).select("_place._first", "_place._text"))
-    rows = docs.select(F.struct("*").alias("_row"), F.col(key).alias("_k"), version)
-    return (rows.join(first, F.col("_k").eqNullSafe(F.col("_first")) & (F.col("_v") == F.col("_text")), "left_semi")
-            .dropDuplicates(["_k", "_v"]).select("_row.*"))
+             .agg(F.min(F.struct("_none", key, "_id", "_v")).alias("_place"))
+             .select(*[F.col(f"_place.{name}").alias(name) for name in place]))
+    return (docs.select(F.struct("*").alias("_row"), *named).join(first, list(place), "left_semi")
+            .dropDuplicates(list(place)).select("_row.*"))
