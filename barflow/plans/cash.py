@@ -144,7 +144,8 @@ class Cash:
         admitted, refused, after = np.zeros(n, bool), np.zeros(n, bool), np.zeros(n)
         # Income reaches the account before the first candidate that isn't earlier.
         due = np.searchsorted(when, self.when)
-        income = np.bincount(due, self.income, n + 1)[:n] if n else np.zeros(0)
+        income = np.zeros(n + 1)
+        np.add.at(income, due, self.income)
         self.when, self.income = self.when[due == n], self.income[due == n]
         due = np.searchsorted(when, exit_at)
         at, ample, width = 0, True, STRETCH
@@ -163,7 +164,10 @@ class Cash:
                 np.add.at(gain, due[rows][soon] - at, proceeds[rows][soon])
                 paid = np.where(asks, price, 0.0)
                 left = self.cash + np.cumsum(gain - paid)
-                change = np.flatnonzero(np.where(asks, left <= 0, left <= price))
+                short = np.where(asks, left <= 0, left <= price)
+                # Rounded as below, so that the two can't disagree about one row for ever.
+                short[0] = self.cash + gain[0] <= price[0]
+                change = np.flatnonzero(short)
             else:
                 left = self.cash + np.cumsum(gain)
                 change = np.flatnonzero(left > price)

@@ -91,7 +91,8 @@ def test_decisions_equal_a_plain_walk(latch):
     for _ in range(800):
         n = int(rng.integers(1, 200))
         when = np.sort(rng.integers(0, 60, n))
-        cost, proceeds = rng.integers(1, 50, n).astype(float), rng.integers(1, 60, n).astype(float)
+        # Eighths add up exactly, in any order.
+        cost, proceeds = rng.integers(1, 400, n) / 8, rng.integers(1, 480, n) / 8
         exit_at, rearms = when + rng.integers(1, 30, n), rng.random(n) < 0.4
         start = cash = float(rng.integers(0, 300))
         armed = first = bool(rng.integers(0, 2)) or not latch

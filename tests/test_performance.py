@@ -154,10 +154,7 @@ def test_trade_returns_job(spark, data_root, folder):
 def test_config_performance_job(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     got = jobs.config_performance(spark, data_dir).toPandas()
-    summary, lots_path, equity_path = jobs._config_run(spark, data_dir)
-    summary = summary.toPandas()
-    curves = spark.read.parquet(equity_path).toPandas()
-    lots = spark.read.parquet(lots_path).toPandas()
+    summary, lots, curves = (df.toPandas() for df in jobs.run_stored_configs(spark, data_dir))
     rates = spark.read.parquet(os.path.join(data_dir, "strategy_configs.parquet")).toPandas()
     rate = dict(zip(rates.config_id, rates.commission_rate))
     key = lambda d: d.config_id.astype(str) + "|" + d.symbol + "|" + d.timeframe
