@@ -62,6 +62,18 @@ def resample_bars(spark, data_dir):
     return resample(current(spark, data_dir))
 
 
+def missing_bars(spark, data_dir):
+    """Stretches in which the market of a series traded, but the series has no valid bar."""
+    from barflow.operators import gaps
+    return gaps.missing_bars(current(spark, data_dir), spark.read.parquet(_table(data_dir, "instruments")))
+
+
+def correlated_series(spark, data_dir):
+    """For every series, the ten others whose returns follow it most closely."""
+    from barflow.plans import correlations
+    return correlations.correlated_series(current(spark, data_dir))
+
+
 # ---------------------------------------------------------------- indicators
 
 def rsi(spark, data_dir, window: int = 14):
