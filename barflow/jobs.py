@@ -74,6 +74,13 @@ def correlated_series(spark, data_dir):
     return correlations.correlated_series(current(spark, data_dir))
 
 
+def entry_rule_test(spark, data_dir):
+    """Per entry rule and series, whether the rule's signals do better than shifted ones."""
+    from barflow.plans import rule_shifts
+    from barflow.session import cut_lineage
+    return rule_shifts.entry_rule_test(cut_lineage(series.rsi_prepared(current(spark, data_dir))))
+
+
 # ---------------------------------------------------------------- indicators
 
 def rsi(spark, data_dir, window: int = 14):
