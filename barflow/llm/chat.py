@@ -90,5 +90,8 @@ def summarise(rendered: DataFrame) -> DataFrame:
 
 
 def format_log(events: DataFrame) -> DataFrame:
-    """Fold, render and summarise an event log: one row per conversation."""
+    """Fold, render and summarise an event log: one row per conversation.
+
+    Other columns are ignored; an empty log gives no rows.
+    """
     return summarise(render(fold_events(events)))

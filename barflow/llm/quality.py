@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from barflow.llm.scratch import stored
 
-# Labelled rows learned from, chosen by a hash of their id.
+# Labelled rows learned from, chosen by a hash of their id, and the partitions they are put in.
 TRAINING_ROWS = 20_000
+FIT_PARTS = 8
 TREES = 16
 DEPTH = 3
 LASSO = 5e-4
@@ -91,7 +92,9 @@ def fit(examples: DataFrame) -> tuple[float, dict[Rule, float]]:
     if len(seen) < 2:
         share = (seen.get(1.0, 0) + 1) / (sum(seen.values()) + 2)
         return math.log(share / (1 - share)), {}
-    rows = examples.select("_s", "_label", array_to_vector("_s").alias("_features")).cache()
+    # Sampling goes by place, so the same examples have to stand in the same places each time.
+    placed = examples.repartition(FIT_PARTS, "_k").sortWithinPartitions("_k", "_s")
+    rows = placed.select("_s", "_label", array_to_vector("_s").alias("_features")).cache()
     forest = RandomForestClassifier(
         labelCol="_label", featuresCol="_features", numTrees=TREES, maxDepth=DEPTH, maxBins=64,
         featureSubsetStrategy="onethird", minInstancesPerNode=5, seed=1).fit(rows)
@@ -148,7 +151,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     held out; only statistics of the text enter a score.  A null text counts as
     empty and is scored too; labels that are null or without a document are
     ignored, of repeated labels the larger counts; repeated rows each get a
-    score; other columns are ignored.
+    score; other columns are ignored.  The same tables give the same scores each time;
+    an empty table of documents gives no rows.
     """
     intercept, weights = fit(training_examples(docs, labels, key, text, label))
     scored = with_statistics(docs, key, text).select(

@@ -102,7 +102,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id"
     ties go to the smaller key.  Returns query_id, rank (from 1), vec_id and
     score.  Vectors that are null or hold null or non-finite components take no
     part, nor do null keys; repeated rows are candidates of their own; scores
-    beyond 64 bits are held at the limit; other columns are ignored.
+    beyond 64 bits are held at the limit; other columns are ignored; an empty table
+    gives no rows.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(key).cast("long").alias("_id"), F.col(vector).alias("_v"),

@@ -192,7 +192,11 @@ def capture_histories(entries: DataFrame) -> DataFrame:
 
 
 def archive_pages(pages: DataFrame, captured: Column | None = None) -> DataFrame:
-    """Write ``pages`` (page_id, url, html) to archives and index them from what was written."""
+    """Write ``pages`` (page_id, url, html) to archives and index them from what was written.
+
+    Every row has its entry, repeated rows too; other columns are ignored; an empty
+    table gives no entries.
+    """
     folder = run_dir(pages.sparkSession, "warc")
     write_archives(pages, folder, captured)
     return capture_histories(read_archives(pages.sparkSession, folder))
