@@ -117,7 +117,10 @@ def context_sketch(words: list[str]) -> list[int]:
 
 
 def mentions(docs: DataFrame, text: str) -> DataFrame:
-    """(value, words, sketch): each document's personal data, once, with the words near it."""
+    """(value, words, sketch, first): each document's personal data, once, with the words near it.
+
+    ``first`` marks one row of each document.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -132,15 +135,15 @@ def mentions(docs: DataFrame, text: str) -> DataFrame:
                     if (kind, value) not in seen:
                         seen.add((kind, value))
                         near = words[max(0, bisect_left(starts, a) - NEAR):bisect_right(starts, b) + NEAR]
-                        rows.append((f"{kind} {value}", sorted(set(near)), context_sketch(near)))
+                        rows.append((f"{kind} {value}", sorted(set(near)), context_sketch(near), len(seen) == 1))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (
-                        pa.string(), pa.list_(pa.string()), pa.list_(pa.int64())))],
-                    names=["value", "words", "sketch"])
+                        pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.bool_()))],
+                    names=["value", "words", "sketch", "first"])
 
     return docs.select(F.coalesce(F.col(text), F.lit("")).alias("_t")).mapInArrow(
-        find, "value string, words array<string>, sketch array<long>")
+        find, "value string, words array<string>, sketch array<long>, first boolean")
 
 
 def word_filter(words: DataFrame) -> np.ndarray:
@@ -156,7 +159,7 @@ def word_filter(words: DataFrame) -> np.ndarray:
 
 
 class Listed(dict):
-    """Word -> whether a filter may hold it, remembered."""
+    """Word, in any case -> whether a filter may hold its lower-case form, remembered."""
 
     def __init__(self, bits: np.ndarray):
         super().__init__()
@@ -165,7 +168,7 @@ class Listed(dict):
     def __missing__(self, word: str) -> bool:
         if len(self) >= CACHE_WORDS:
             self.clear()
-        at = zlib.crc32(word.encode()) % FILTER_BITS
+        at = zlib.crc32(word.lower().encode()) % FILTER_BITS
         found = self[word] = bool(self.bits[at >> 3] >> (at & 7) & 1)
         return found
 
@@ -185,7 +188,9 @@ def document_counts(docs: DataFrame, text: str, words: DataFrame) -> DataFrame:
 
         for batch in batches:
             for body in batch.column(0).to_pylist():
-                total.update(filter(listed.__getitem__, set(free_words(body, personal_data(body))[0])))
+                spans = personal_data(body)
+                words = free_words(body, spans)[0] if spans else WORD.findall(body)
+                total.update({w.lower() for w in filter(listed.__getitem__, set(words))})
                 if len(total) >= CACHE_WORDS:
                     yield rows()
         yield rows()
@@ -211,12 +216,22 @@ def telling_words(docs: DataFrame, text: str = "text", generalise: float = 0.7,
     pairs = stored(found.join(values, "value").select("value", "n_value", F.explode("words").alias("word"))
                    .groupBy("value", "n_value", "word").agg(F.count(F.lit(1)).alias("n_both"))
                    .filter(F.col("n_both") >= CONTEXTS), "word-values")
-    counts = document_counts(docs, text, pairs.select("word").distinct())
     total = F.lit(float(docs.count()))
-    share = (F.log(total * F.col("n_both") / (F.col("n_word") * F.col("n_value")))
-             / F.log(total / F.col("n_value")))
-    return (pairs.join(counts, "word").filter(F.col("n_value") < total)
-            .groupBy("word").agg(F.max(share).alias("disclosure"))
+
+    def share(n_word):
+        return (F.log(total * F.col("n_both") / (n_word * F.col("n_value")))
+                / F.log(total / F.col("n_value")))
+
+    # Documents that hold a word near their first value are a part of all that hold it.  Where
+    # even they are too many for the word to disclose anything, the rest needn't be counted.
+    least = (found.filter("first").select(F.explode("words").alias("word"))
+             .groupBy("word").agg(F.count(F.lit(1)).alias("_least")))
+    pairs = stored(pairs.filter(F.col("n_value") < total).join(least, "word", "left")
+                   .filter(share(F.greatest("_least", "n_both")) >= generalise - 1e-9).drop("_least"),
+                   "possible-word-values")
+    counts = document_counts(docs, text, pairs.select("word").distinct())
+    return (pairs.join(counts, "word")
+            .groupBy("word").agg(F.max(share(F.col("n_word"))).alias("disclosure"))
             .filter(F.col("disclosure") >= generalise)
             .withColumn("kind", F.when(F.col("disclosure") >= remove, TELLING[1]).otherwise(TELLING[0])))
 

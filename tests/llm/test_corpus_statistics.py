@@ -134,6 +134,24 @@ def test_words_that_disclose_a_value(spark):
     assert "[EMAIL]" in {r.doc_id: r.t for r in clean}[0]
 
 
+def test_frequent_words_are_not_counted(spark, monkeypatch):
+    """Words that stand near many values disclose none of them, so no pass over the texts counts them."""
+    rng = random.Random(4)
+    # The addresses are made up for the test.
+    texts = [f"{rng.random()} common {'Zyndram' if i < 6 else 'other'} user{i // 6}@mail.example {rng.random()}"
+             for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counted, count = [], disclosure.document_counts
+
+    def noted(docs, text, words):
+        counted.extend(r.word for r in words.collect())
+        return count(docs, text, words)
+
+    monkeypatch.setattr(disclosure, "document_counts", noted)
+    assert "zyndram" in {r.word for r in disclosure.telling_words(docs).collect()}
+    assert "zyndram" in counted and "common" not in counted
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
         "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
         "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
