@@ -10,6 +10,7 @@ import pytest
 
 from barflow import jobs
 from barflow.operators import performance
+from barflow.plans import framing
 
 T0 = dt.datetime(2024, 1, 1)
 CURVE_SCHEMA = "acct string, seq long, ts timestamp, equity double"
@@ -175,3 +176,12 @@ def test_config_performance_job(spark, data_root):
         assert math.isclose(r.max_drawdown, w["max_drawdown"], abs_tol=1e-6)
         assert r.closed_lots + r.open_lots == entries[acct]
         assert math.isclose(r.total_pnl, pnl_by.get(acct, 0.0), rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_numbered_bars_are_not_shuffled_again(spark):
+    """Readers of numbered bars meet the small table of offsets without another shuffle."""
+    rows = [(symbol, "1m", T0 + dt.timedelta(minutes=i)) for symbol in "AB" for i in range(50)]
+    bars = framing.number_rows(spark.createDataFrame(rows, "symbol string, timeframe string, ts timestamp"),
+                               ["symbol", "timeframe"])
+    assert "hashpartitioning" not in bars._jdf.queryExecution().toString()
+    assert sorted(r.seq for r in bars.filter("symbol = 'B'").collect()) == list(range(1, 51))
