@@ -111,3 +111,22 @@ def test_best_trial_breaks_ties_by_lowest_id_and_skips_null(spark):
     best = {r.family: r.trial_id for r in
             models.best_trial(spark.createDataFrame(rows, models.TRIAL_SCHEMA)).collect()}
     assert best == {"svm": 1, "boosting": 4}
+
+
+def test_svm_fits_reach_the_least_hinge_loss(spark):
+    # Made-up points whose features are nearly alike, as a price and its lags are.
+    rng = np.random.default_rng(21)
+    X = rng.lognormal(4.0, 1.0, size=(800, 1)) + rng.normal(scale=0.1, size=(800, 4))
+    y = (X[:, 0] > X[:, 3] + rng.normal(scale=0.02, size=800)).astype(float)
+    several = [{"C": 1000.0, "kernel": "linear"}, {"C": 1e-5, "kernel": "linear"}]
+    close, flat = (m.stages[0] for m in models.fit_svms(several, frame(spark, X, y), 800))
+
+    def loss(w, b, C=1000.0):
+        return np.maximum(0, 1 - (2 * y - 1) * (X @ w + b)).mean() + w @ w / (2 * C * 800)
+
+    w, b = np.array(close.getOrDefault("weights")), close.getOrDefault("intercept")
+    least = loss(w, b)
+    assert least < 0.25
+    for step in rng.normal(size=(200, 5)):
+        assert loss(w + 0.05 * step[:4], b + 0.05 * step[4]) > least - 1e-3
+    assert np.abs(flat.getOrDefault("weights")).max() < 0.05
