@@ -130,3 +130,20 @@ def test_svm_fits_reach_the_least_hinge_loss(spark):
     for step in rng.normal(size=(200, 5)):
         assert loss(w + 0.05 * step[:4], b + 0.05 * step[4]) > least - 1e-3
     assert np.abs(flat.getOrDefault("weights")).max() < 0.05
+
+
+def test_trees_on_grouped_rows_equal_trees_on_all_rows(spark, monkeypatch):
+    X = np.random.default_rng(6).integers(0, 6, size=(3000, 4))
+    y = ((X[:, 0] + X[:, 1] > 5) ^ (X[:, 3] == 2)).astype(float)
+    df = frame(spark, X, y, ["train"] * 2500 + ["test"] * 500).cache()
+    params = {"booster": "gbtree", "max_depth": 4, "max_leaves": 16, "learning_rate": 0.3, "rounds": 5}
+
+    def predictions():
+        f1, model = models.fit_and_score("boosting", params, df.filter("split = 'train'"),
+                                         df.filter("split = 'test'"), 2500)
+        return f1, [r.prediction for r in model.transform(df).orderBy("ts").collect()]
+
+    plain = predictions()
+    monkeypatch.setattr(models, "CELLS_FROM", 100)
+    assert models.Cells(df.filter("split = 'train'")).rows.count() < 1297
+    assert predictions() == plain and plain[0] > 0.7
