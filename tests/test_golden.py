@@ -120,6 +120,16 @@ def test_frozen_latch(spark, cash, closes, regimes, buys):
     assert [r.entry_seq for r in res["lots"].orderBy("entry_seq").collect()] == buys
 
 
+def test_exits_are_searched_where_an_account_asks(spark):
+    """With ample cash an account asks at crossings only, not at every bar above the long mean."""
+    closes, regimes = [100, 100, 101, 102, 100, 103, 104], [-1, 1, 1, 1, -1, 1, 1]
+    ample = run_rule(spark, "sma_cross", closes, regimes=regimes)["candidates"].orderBy("entry_seq").collect()
+    assert [(r.entry_seq, r.admitted) for r in ample] == [(2, True), (6, True)]
+    short = run_rule(spark, "sma_cross", closes, regimes=regimes, cash=50.0)["candidates"]
+    assert [(r.entry_seq, r.refused) for r in short.orderBy("entry_seq").collect()] == [
+        (2, True), (3, True), (4, True), (6, True), (7, True)]
+
+
 def test_first_touch_exit_matches_direct_search(spark):
     rng = np.random.default_rng(3)
     rows, lots = [], []
